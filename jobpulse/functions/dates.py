@@ -37,6 +37,11 @@ def trailing_days(day: Column, as_of, days: int = 7) -> Column:
     return day.between(F.lit(start), F.lit(end - _dt.timedelta(days=1)))
 
 
+def day_start(day: Column) -> Column:
+    """Midnight at the start of a date column, as a timestamp without time zone."""
+    return day.cast("timestamp_ntz")
+
+
 def midnight(day) -> Column:
     """Midnight at the start of a date, as a timestamp without time zone."""
     return F.lit(_dt.datetime.combine(as_date(day), _dt.time()))

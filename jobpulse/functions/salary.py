@@ -27,3 +27,4 @@ def is_home_currency(currency: Column = None) -> Column:
 def home_salary(currency: Column = None) -> Column:
     """The salary midpoint of home-currency rows, NULL for every other row."""
     return F.when(is_home_currency(currency), midpoint())
+

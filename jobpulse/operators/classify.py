@@ -91,3 +91,25 @@ def title_matches(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
         .select("lower_name", "profession_id")
         .distinct()
     )
+
+
+def unmatched(
+    vacancies: DataFrame,
+    profession: DataFrame,
+    max_broadcast: int = MAX_BROADCAST_PROFESSIONS,
+) -> DataFrame:
+    """Vacancy rows (with lower_name) whose title matches no profession.
+
+    With a bounded dictionary this is a broadcast nested-loop anti-join, one pass
+    over the rows; otherwise the distinct matching titles are anti-joined by title.
+    """
+    rows = with_lower_name(vacancies)
+    dictionary = _dictionary(profession)
+    if dictionary.count() <= max_broadcast:
+        return rows.join(
+            F.broadcast(dictionary),
+            alias_match(F.col("lower_name"), F.col(_RU), F.col(_EN)),
+            "left_anti",
+        )
+    titles = title_matches(rows, dictionary).select("lower_name").distinct()
+    return rows.join(titles, "lower_name", "left_anti")

@@ -67,3 +67,19 @@ def assert_columns(df, expected):
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
     assert got == want, f"{got} != {want}"
+
+
+def assert_close_rows(got, want, key_len, abs_tol):
+    """Rows equal on their first key_len columns; other float columns within abs_tol."""
+    def key(r):
+        return tuple((v is None, v) for v in r[:key_len])
+
+    g, w = sorted(got, key=key), sorted(want, key=key)
+    assert len(g) == len(w), (len(g), len(w))
+    for a, b in zip(g, w):
+        assert tuple(a[:key_len]) == tuple(b[:key_len]), (a, b)
+        for x, y in zip(a[key_len:], b[key_len:]):
+            if isinstance(x, float) and isinstance(y, float):
+                assert abs(x - y) <= abs_tol, (a, b)
+            else:
+                assert x == y, (a, b)
