@@ -8,10 +8,14 @@ from jobpulse.schemas import VACANCY_COLUMNS
 _OTHER = [c for c in VACANCY_COLUMNS if c not in ("vacancy_id", "loaded_at")]
 
 
+def latest_struct_value() -> F.Column:
+    """struct(loaded_at, other columns): its maximum is the latest row, ties broken
+    by the remaining columns so that the choice is deterministic."""
+    return F.struct(F.col("loaded_at"), *[F.col(c) for c in _OTHER])
+
+
 def latest_struct() -> F.Column:
-    """max over struct(loaded_at, other columns): the latest row, ties broken by the
-    remaining columns so that the choice is deterministic."""
-    return F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in _OTHER])).alias("_latest")
+    return F.max(latest_struct_value()).alias("_latest")
 
 
 def current_vacancies(vacancies: DataFrame) -> DataFrame:
