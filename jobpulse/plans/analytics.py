@@ -433,3 +433,11 @@ def unknown_cities(spark: SparkSession, root: str) -> DataFrame:
 def vacancy_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily data-quality counts: rows, NULL ids, exact copies, repeated ids."""
     return quality.duplicates_report(inputs(spark, root).vacancies)
+
+
+def stream_late_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per publication week: rows, and the rows the streaming weekly report drops as
+    written too late."""
+    from jobpulse.streaming.weekly import late_row_audit
+
+    return late_row_audit(inputs(spark, root).vacancies)
