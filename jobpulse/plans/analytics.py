@@ -441,3 +441,20 @@ def stream_late_row_audit(spark: SparkSession, root: str) -> DataFrame:
     from jobpulse.streaming.weekly import late_row_audit
 
     return late_row_audit(inputs(spark, root).vacancies)
+
+
+# --- skill graph -----------------------------------------------------------------------
+
+
+def skill_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Skills grouped into connected communities of the co-occurrence graph."""
+    from jobpulse.operators import graph
+
+    return graph.connected_components(graph.skill_edges(inputs(spark, root).vacancies))
+
+
+def skill_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank centrality of skills in the weighted co-occurrence graph."""
+    from jobpulse.operators import graph
+
+    return graph.pagerank(graph.skill_edges(inputs(spark, root).vacancies))
