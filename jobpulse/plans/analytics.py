@@ -458,3 +458,15 @@ def skill_pagerank(spark: SparkSession, root: str) -> DataFrame:
     from jobpulse.operators import graph
 
     return graph.pagerank(graph.skill_edges(inputs(spark, root).vacancies))
+
+
+# --- models ----------------------------------------------------------------------------
+
+
+def salary_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted rouble salary of every held-out vacancy (ids divisible by ten) from a
+    model trained on the others."""
+    from jobpulse.operators import salary_model as model
+
+    t = inputs(spark, root)
+    return model.train_and_predict(t.vacancies, t.profession)
