@@ -20,22 +20,29 @@ from jobpulse.functions.skills import canonical_skill
 MIN_IDS = 5
 
 
-def skill_edges(vacancies: DataFrame, min_ids: int = MIN_IDS) -> DataFrame:
-    """Undirected weighted edges (a, b, w) with a < b."""
-    names = F.array_distinct(
-        F.filter(F.transform("skills", lambda s: canonical_skill(s)), lambda s: s.isNotNull())
-    )
-    rows = vacancies.where(F.col("vacancy_id").isNotNull()).select("vacancy_id", names.alias("names"))
-    pairs = F.flatten(
+def _pairs(items: F.Column, key) -> F.Column:
+    """Every (a, b) with a before b from a sorted array without repeats."""
+    return F.flatten(
         F.transform(
-            "names",
+            items,
             lambda x, i: F.transform(
-                F.slice("names", i + 2, F.greatest(F.size("names") - i - 1, F.lit(0))),
-                lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")),
+                F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(0))),
+                lambda y: F.struct(key(x).alias("a"), key(y).alias("b")),
             ),
         )
     )
-    per_vacancy = rows.select("vacancy_id", F.explode(pairs).alias("p")).select("vacancy_id", "p.a", "p.b").distinct()
+
+
+def skill_edges(vacancies: DataFrame, min_ids: int = MIN_IDS) -> DataFrame:
+    """Undirected weighted edges (a, b, w) with a < b."""
+    names = F.array_distinct(
+        F.filter(F.transform("skills", lambda s: canonical_skill(s)), lambda s: s.isNotNull())
+    )
+    rows = vacancies.where(F.col("vacancy_id").isNotNull()).select("vacancy_id", F.array_sort(names).alias("names"))
+    # exact re-scrapes repeat the same array: their pairs are formed once
+    rows = rows.where(F.size("names") >= 2).distinct()
+    pairs = rows.select("vacancy_id", F.explode(_pairs(F.col("names"), lambda x: x)).alias("p"))
+    per_vacancy = pairs.select("vacancy_id", "p.a", "p.b").distinct()
     return per_vacancy.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")).where(F.col("w") >= min_ids)
 
 
@@ -75,12 +82,16 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 500,
-    check_every: int = 5,
+    max_iterations: int = 1000,
+    block: int = 10,
 ) -> DataFrame:
-    """(node, pagerank) of the weighted undirected graph, by power iteration until
-    the L1 change of the rank vector is below `tolerance`. Ranks sum to 1; every
-    node has an edge, so no rank leaks."""
+    """(node, pagerank) of the weighted undirected graph, by power iteration.
+
+    Iterations run in blocks of `block`: a block is one lazily chained plan, its
+    result is checkpointed, and iteration stops once the L1 distance between two
+    consecutive block results (an upper bound on the last step's change) is below
+    `tolerance`. Ranks sum to 1; every node has an edge, so no rank leaks.
+    """
     both = _both_directions(edges)
     out_weight = both.groupBy("src").agg(F.sum("w").alias("_out"))
     transition = (
@@ -89,28 +100,29 @@ def pagerank(
     nodes = nodes_of(edges).checkpoint()
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("pagerank", F.lit(0.0))
+        return nodes.select(F.col("node").alias("skill"), F.lit(0.0).alias("pagerank"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for i in range(max_iterations):
-        flow = (
-            transition.join(ranks, transition.src == ranks.node)
-            .groupBy("dst")
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-        )
-        updated = (
-            nodes.join(flow, nodes.node == flow.dst, "left")
-            .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-            .checkpoint()
-        )
-        if (i + 1) % check_every == 0:
-            delta = (
-                updated.join(ranks.withColumnRenamed("rank", "_prev"), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
-                .first()[0]
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    done = 0
+    while done < max_iterations:
+        step = ranks
+        for _ in range(block):
+            flow = (
+                transition.join(step, transition.src == step.node)
+                .groupBy("dst")
+                .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
+            )
+            step = nodes.join(flow, nodes.node == flow.dst, "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
             )
-            if delta is not None and delta < tolerance:
-                ranks = updated
-                break
-        ranks = updated
+        step = step.checkpoint()
+        done += block
+        delta = (
+            step.join(ranks.withColumnRenamed("rank", "_prev"), "node")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
+            .first()[0]
+        )
+        ranks = step
+        if delta is not None and delta < tolerance:
+            break
     return ranks.select(F.col("node").alias("skill"), F.col("rank").alias("pagerank"))

@@ -1,9 +1,11 @@
 """Streaming skill mentions per profession and publication day, kept up to date.
 
-The running counts live in the query's checkpointed aggregation state; every
-micro-batch emits the counts it changed (update mode) and upserts them into a
-Parquet table keyed by (profession_id, dt, name). Replaying a micro-batch after a
-restart upserts the same rows again, which leaves the table unchanged.
+Each micro-batch counts the mentions of its own rows and writes those partial
+counts to `<table_dir>/batch_id=<n>`; the running count of a key is the sum over
+all batches written so far, taken when the table is read. A micro-batch replayed
+after a restart overwrites its own folder with the same rows, so nothing is counted
+twice, and the work per batch grows with the batch, not with the history: no
+aggregation state has to be rewritten as the stream goes on.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse.operators.classify import classify
-from jobpulse.sources import warehouse
 from jobpulse.streaming.source import start
 
 SKILL_COUNTS = T.StructType(
@@ -22,15 +23,16 @@ SKILL_COUNTS = T.StructType(
         T.StructField("mentions", T.LongType()),
     ]
 )
+KEYS = ["profession_id", "dt", "name"]
 
 
-def skill_mentions(stream: DataFrame, profession: DataFrame) -> DataFrame:
-    """Running mention counts per (profession_id, dt, name); no row is dropped."""
-    c = classify(stream, profession)
+def skill_mentions(rows: DataFrame, profession: DataFrame) -> DataFrame:
+    """Mention counts per (profession_id, dt, name) of a set of rows."""
+    c = classify(rows, profession)
     return (
         c.select("profession_id", "dt", F.explode("skills").alias("name"))
         .where(F.col("name").isNotNull())
-        .groupBy("profession_id", "dt", "name")
+        .groupBy(*KEYS)
         .agg(F.count(F.lit(1)).alias("mentions"))
     )
 
@@ -38,13 +40,15 @@ def skill_mentions(stream: DataFrame, profession: DataFrame) -> DataFrame:
 def start_skill_counts(
     stream: DataFrame, profession: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None
 ):
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.upsert(batch.sparkSession, table_dir, batch, ["profession_id", "dt", "name"], SKILL_COUNTS)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        skill_mentions(batch, profession).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     return start(
-        skill_mentions(stream, profession)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_batch)
-        .option("checkpointLocation", checkpoint_dir),
-        trigger,
+        stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger
     )
+
+
+def read_counts(spark, table_dir: str) -> DataFrame:
+    """The running counts: partial counts of every written batch, summed per key."""
+    parts = spark.read.schema(SKILL_COUNTS).parquet(table_dir)
+    return parts.groupBy(*KEYS).agg(F.sum("mentions").alias("mentions")).select(*SKILL_COUNTS.fieldNames())

@@ -26,8 +26,10 @@ def clean_rows(stream: DataFrame) -> DataFrame:
 
 def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None):
     """Start both sinks; returns (clean query, quarantine query)."""
+    # one file per publication day and batch instead of one per day and task
     clean = start(
         clean_rows(stream)
+        .repartition("dt")
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("dt")

@@ -2,13 +2,18 @@
 
 A row belongs to the week (Monday M to M+6) holding its publication day and counts
 only if it was written before M+10 00:00; later rows are dropped as too late. The
-watermark follows the write time (the feed arrives in loaded_at order), and each
-(week, city, profession) group keeps a fixed-size vector of counters in checkpointed
-state with an event-time timeout at M+10. When the watermark passes it the group
-emits its counters once and its state is removed; the report columns are then
-derived from the counters with the same expressions as the batch report.
+watermark follows the write time (the feed arrives in loaded_at order).
+
+State is kept per (week, bucket), where the bucket is a hash of (city, profession)
+into BUCKETS slots: each micro-batch calls Python once per bucket with data, not once
+per city and profession, and a hot city is spread over many buckets. A bucket's
+state holds one vector of counters per (city, profession) as parallel arrays, and has
+an event-time timeout at M+10. When the watermark passes it the bucket emits one row
+per (city, profession) and its state is removed; the report columns are derived from
+the counters with the same expressions as the batch report.
 """
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +26,7 @@ from jobpulse.schemas import EXPERIENCE_LEVELS, METRICS_COLUMNS, SCHEDULES
 from jobpulse.streaming.source import start, with_event_time
 
 CLOSE_AFTER_DAYS = 10  # a week closes at 00:00 three days after its Sunday
+BUCKETS = 32
 
 _EXP = [name for _, name in EXPERIENCE_LEVELS]
 _SCHED = [col for _, col in SCHEDULES]
@@ -32,9 +38,15 @@ COUNTERS = (
     + _SCHED
 )
 _DOUBLE = {"sal_sum"} | {f"{n}_sum" for n in _EXP}
-_KEYS = "week_start date, city_id int, profession_id int"
-STATE_SCHEMA = ", ".join(f"{c} {'double' if c in _DOUBLE else 'long'}" for c in COUNTERS) + ", close_ms long"
-OUTPUT_SCHEMA = _KEYS + ", " + ", ".join(f"{c} {'double' if c in _DOUBLE else 'long'}" for c in COUNTERS)
+_GROUP = ["city_id", "profession_id"]
+STATE_SCHEMA = (
+    "city_id array<int>, profession_id array<int>, "
+    + ", ".join(f"{c} array<{'double' if c in _DOUBLE else 'long'}>" for c in COUNTERS)
+    + ", close_ms long"
+)
+OUTPUT_SCHEMA = "week_start date, city_id int, profession_id int, " + ", ".join(
+    f"{c} {'double' if c in _DOUBLE else 'long'}" for c in COUNTERS
+)
 
 
 def _one(cond) -> F.Column:
@@ -61,27 +73,42 @@ def contributions(classified: DataFrame) -> DataFrame:
         cols.append(_one(hit).alias(f"{name}_n"))
     for value, col in SCHEDULES:
         cols.append(_one(F.col("schedule") == F.lit(value)).alias(col))
-    return classified.select("week_start", "city_id", "profession_id", "_close_ms", "_loaded_ts", *cols)
+    bucket = F.pmod(F.xxhash64("city_id", "profession_id"), F.lit(BUCKETS)).cast("int")
+    return classified.select(
+        "week_start", bucket.alias("bucket"), "city_id", "profession_id", "_close_ms", "_loaded_ts", *cols
+    )
+
+
+def _state_frame(state) -> pd.DataFrame:
+    row = state.get
+    data = {"city_id": list(row[0]), "profession_id": list(row[1])}
+    for i, c in enumerate(COUNTERS):
+        data[c] = list(row[2 + i])
+    return pd.DataFrame(data)
 
 
 def _accumulate(key, batches, state):
-    """Add a micro-batch's rows to the group's counters, or emit them on timeout."""
+    """Fold a micro-batch's rows into the bucket's counters, or emit them on timeout."""
+    week = key[0]
     if state.hasTimedOut:
-        counters = state.get
+        out = _state_frame(state)
         state.remove()
-        yield pd.DataFrame([list(key) + list(counters[: len(COUNTERS)])], columns=["week_start", "city_id", "profession_id"] + COUNTERS)
+        out.insert(0, "week_start", week)
+        yield out[["week_start"] + _GROUP + COUNTERS]
         return
-    totals = {c: 0 for c in COUNTERS}
-    close_ms = None
-    if state.exists:
-        prev = state.get
-        totals = {c: prev[i] for i, c in enumerate(COUNTERS)}
-        close_ms = prev[len(COUNTERS)]
+    frames, close_ms = [], None
     for pdf in batches:
-        for c in COUNTERS:
-            totals[c] = totals[c] + pdf[c].sum()
+        frames.append(pdf[_GROUP + COUNTERS])
         close_ms = int(pdf["_close_ms"].iloc[0])
-    state.update(tuple(float(totals[c]) if c in _DOUBLE else int(totals[c]) for c in COUNTERS) + (close_ms,))
+    if state.exists:
+        frames.append(_state_frame(state))
+        close_ms = int(state.get[-1])
+    totals = pd.concat(frames, ignore_index=True).groupby(_GROUP, sort=False).sum().reset_index()
+    values = [totals["city_id"].astype("int64").tolist(), totals["profession_id"].astype("int64").tolist()]
+    for c in COUNTERS:
+        col = totals[c].to_numpy()
+        values.append(col.astype(np.float64).tolist() if c in _DOUBLE else col.astype(np.int64).tolist())
+    state.update(tuple(values) + (close_ms,))
     state.setTimeoutTimestamp(close_ms)
 
 
@@ -128,7 +155,7 @@ def weekly_counters(stream: DataFrame, profession: DataFrame) -> DataFrame:
         .withColumn("_close_ms", F.unix_millis(close.cast("timestamp")))
     )
     parts = contributions(classify(rows, profession))
-    return parts.groupBy("week_start", "city_id", "profession_id").applyInPandasWithState(
+    return parts.groupBy("week_start", "bucket").applyInPandasWithState(
         _accumulate, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 

@@ -72,6 +72,15 @@ def test_current_stream_restart(spark, scratch, feed_rows):
 def test_skill_count_stream_restart(spark, odd, scratch, feed_rows):
     p = inputs(spark, odd).profession
     table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: [counts.start_skill_counts(s, p, t, c)])
-    got = spark.read.schema(counts.SKILL_COUNTS).parquet(table).select("profession_id", "dt", "name", "mentions")
+    got = counts.read_counts(spark, table)
     want = counts.skill_mentions(feed_rows, p)
     assert_same_rows(spark_rows(got), spark_rows(want.select("profession_id", "dt", "name", "mentions")))
+
+
+def test_skill_count_batch_replay_is_idempotent(spark, odd, scratch):
+    """Writing the same micro-batch twice (a replay after a restart) counts it once."""
+    p = inputs(spark, odd).profession
+    rows = inputs(spark, odd).vacancies.where("dt < date'2024-02-01'")
+    for _ in range(2):
+        counts.skill_mentions(rows, p).write.mode("overwrite").parquet(f"{scratch}/batch_id=0")
+    assert_same_rows(spark_rows(counts.read_counts(spark, scratch)), spark_rows(counts.skill_mentions(rows, p)))
