@@ -70,7 +70,7 @@ def merge_batches_job(
     spark: SparkSession,
     vacancies: DataFrame,
     state_dir: str,
-    days_per_job: int = 31,
+    days_per_job: int = 92,
     max_jobs: int = None,
 ) -> DataFrame:
     """Merge daily load batches, in day order, into the current-vacancy table.

@@ -52,6 +52,7 @@ def weekly_load_job(
     metrics_path, skills_path = f"{warehouse_dir}/metrics", f"{warehouse_dir}/skills"
     warehouse.write_partitions(reports.weekly_metrics_report(vacancies, profession, day), metrics_path)
     warehouse.write_partitions(reports.weekly_top_skills_report(vacancies, profession, day), skills_path)
+    # the summary counts what the tables hold for as_of after the write
     counts = []
     for name, path, schema in (("metrics", metrics_path, schemas.METRICS), ("skills", skills_path, schemas.SKILLS)):
         n = _written(spark, path, schema, [day]).count() if warehouse.exists(spark, path) else 0
@@ -74,6 +75,8 @@ def backfill_load_job(
         ("skills", reports.history_top_skills_report(vacancies, profession), schemas.SKILLS),
     ):
         path = f"{warehouse_dir}/{name}"
+        # computed once: the checkpoint feeds both the write and the summary
+        report = report.checkpoint()
         warehouse.write_partitions(report, path)
         dates = report.select("dt").distinct()
         written = warehouse.read_table(spark, path, schema).join(dates, "dt", "left_semi")
