@@ -470,3 +470,12 @@ def salary_model(spark: SparkSession, root: str) -> DataFrame:
 
     t = inputs(spark, root)
     return model.train_and_predict(t.vacancies, t.profession)
+
+
+def title_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Professions assigned to titles that match no alias, by a classifier trained on
+    the titles that do match: (lower_name, profession_id, probability, rows)."""
+    from jobpulse.operators import title_model
+
+    t = inputs(spark, root)
+    return title_model.classify_unmatched(t.vacancies, t.profession)
