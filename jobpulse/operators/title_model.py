@@ -4,9 +4,11 @@ Keyword matching leaves many titles unclassified: word order differs from the
 alias ("разработчик python"), a word is inflected or abbreviated, or two alias words
 are split by other words. The classifier learns from the titles that keyword
 matching does classify: every distinct normalised title matching exactly one
-profession is a training example labelled with that profession. Each distinct title counts once (weighting by rows would tilt the
-priors towards the most posted professions and costs accuracy). Features are the title's words and adjacent word pairs, hashed; the
-model is multinomial naive Bayes (Spark ML), fitted by one distributed aggregation.
+profession is a training example labelled with that profession. Each distinct
+title counts once (weighting by rows would tilt the priors towards the most posted
+professions and costs accuracy). Features are the title's words and adjacent word
+pairs, hashed; the model is multinomial naive Bayes (Spark ML), fitted by one
+distributed aggregation.
 """
 
 from pyspark.ml import Pipeline
