@@ -479,3 +479,12 @@ def title_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     t = inputs(spark, root)
     return title_model.classify_unmatched(t.vacancies, t.profession)
+
+
+def skill_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    """For every current vacancy, up to three skills it probably lacks, from skill
+    association rules learned within its profession."""
+    from jobpulse.operators import recommend
+
+    t = inputs(spark, root)
+    return recommend.skill_recommendations(t.vacancies, t.profession)
