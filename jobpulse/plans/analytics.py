@@ -488,3 +488,12 @@ def skill_recommendation(spark: SparkSession, root: str) -> DataFrame:
 
     t = inputs(spark, root)
     return recommend.skill_recommendations(t.vacancies, t.profession)
+
+
+def title_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that match no profession, clustered by their words, with each cluster's
+    label word and total rows: candidates for new dictionary entries."""
+    from jobpulse.operators import title_clusters as clusters
+
+    t = inputs(spark, root)
+    return clusters.title_clusters(t.vacancies, t.profession)
