@@ -43,8 +43,12 @@ def day_start(day: Column) -> Column:
 
 
 def midnight(day) -> Column:
-    """Midnight at the start of a date, as a timestamp without time zone."""
-    return F.lit(_dt.datetime.combine(as_date(day), _dt.time()))
+    """Midnight at the start of a date, as a timestamp without time zone.
+
+    Built from a date literal so that neither the session nor the Python process
+    time zone shifts it.
+    """
+    return F.lit(as_date(day)).cast("timestamp_ntz")
 
 
 def mondays(first, last):

@@ -39,3 +39,16 @@ def test_history_metrics_plan(spark, root):
     assert plan.count("vacancies.parquet") == 1
     assert "IsNotNull(dt_t)" in plan
     assert "EvalPython" not in plan
+
+
+def test_as_loaded_cutoff_ignores_session_time_zone(spark, root):
+    from jobpulse.plans import analytics
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Vladivostok")
+        shifted = sorted(tuple(r) for r in analytics.weekly_metrics_as_loaded(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    plain = sorted(tuple(r) for r in analytics.weekly_metrics_as_loaded(spark, root).collect())
+    assert shifted == plain
