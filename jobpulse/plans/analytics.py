@@ -497,3 +497,32 @@ def title_clusters(spark: SparkSession, root: str) -> DataFrame:
 
     t = inputs(spark, root)
     return clusters.title_clusters(t.vacancies, t.profession)
+
+
+def vacancy_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """How long vacancies stay listed: per profession and city of each vacancy's
+    latest scrape, the vacancies, how many were scraped on more than one day, and
+    the mean and longest number of days from the first to the last scrape."""
+    t = inputs(spark, root)
+    per_id = (
+        t.vacancies.where(F.col("vacancy_id").isNotNull())
+        .groupBy("vacancy_id")
+        .agg(
+            latest.latest_struct(),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .select(
+            "vacancy_id",
+            F.col("_latest.city_id").alias("city_id"),
+            F.col("_latest.profession").alias("profession"),
+            F.datediff(F.to_date("last_loaded_at"), F.to_date("first_loaded_at")).alias("days"),
+        )
+    )
+    c = classify(per_id, t.profession)
+    return c.groupBy("profession_id", "city_id").agg(
+        F.count(F.lit(1)).alias("vacancies"),
+        F.count(F.when(F.col("days") > 0, 1)).alias("rescraped"),
+        round2(F.avg("days")).alias("avg_days"),
+        F.max("days").alias("max_days"),
+    )
