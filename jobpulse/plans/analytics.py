@@ -526,3 +526,19 @@ def vacancy_lifetime(spark: SparkSession, root: str) -> DataFrame:
         round2(F.avg("days")).alias("avg_days"),
         F.max("days").alias("max_days"),
     )
+
+
+def salary_by_region_rur(spark: SparkSession, root: str) -> DataFrame:
+    """Rouble salaries per region and profession with every currency converted at the
+    rate of the publication day: rows, mean (half-up to 2 places) and exact median."""
+    t = inputs(spark, root)
+    areas = bounded_broadcast(t.areas.select("city_id", "country", "region_id"))
+    v = currency.salary_in_rur(t.vacancies.where(F.col("city_id").isNotNull()), t.currency_rates).where(
+        F.col("salary_rur").isNotNull()
+    )
+    c = classify(v.join(areas, "city_id"), t.profession)
+    return c.groupBy("country", "region_id", "profession_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        round2(F.avg("salary_rur")).alias("avg_salary_rur"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salary_rur)").alias("median_salary_rur"),
+    )

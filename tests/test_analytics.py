@@ -39,10 +39,11 @@ WITH_SQL = [
     "unknown_cities",
     "vacancy_duplicates_report",
     "vacancy_lifetime",
+    "salary_by_region_rur",
 ]
 
 
-ROUNDING_TIES = {"converted_salary_metrics": 3}
+ROUNDING_TIES = {"converted_salary_metrics": 3, "salary_by_region_rur": 3}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
