@@ -128,6 +128,22 @@ def explode_skills(spark: SparkSession, root: str) -> DataFrame:
     return skill_ops.explode_skills(inputs(spark, root).vacancies)
 
 
+def joined_breakdowns(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The weekly metrics assembled from the four separate breakdowns by inner joins on
+    (city_id, profession_id, dt). Same rows as weekly_metrics, which computes them in
+    one aggregation; kept as the join form for checking and for callers that want a
+    single breakdown at a time."""
+    c = _weekly_classified(spark, root, as_of)
+    keys = ["city_id", "profession_id", "dt"]
+    return (
+        breakdowns.vacancy_totals(c)
+        .join(breakdowns.experience_counts(c), keys)
+        .join(breakdowns.experience_salaries(c), keys)
+        .join(breakdowns.schedule_counts(c), keys)
+        .select(*METRICS_COLUMNS)
+    )
+
+
 def skill_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per city, profession and skill for the week: mentions, with no limit."""
     counts = skill_ops.skill_counts(

@@ -104,9 +104,10 @@ ORACLE_QUERIES = [
 ]
 
 FUNCTIONS = {"normalize_title": reports.normalize_title_query}
+SQL_NAMES = {"joined_breakdowns": "weekly_metrics"}
 
 
-@pytest.mark.parametrize("name", ORACLE_QUERIES + ["normalize_title"])
+@pytest.mark.parametrize("name", ORACLE_QUERIES + ["normalize_title", "joined_breakdowns"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_against_reference_sql(spark, name, folder):
     import os
@@ -114,6 +115,6 @@ def test_against_reference_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     fn = FUNCTIONS.get(name) or getattr(reports, name)
     got = fn(spark, root)
-    want, cols = duckdb_rows(load(name), root)
+    want, cols = duckdb_rows(load(SQL_NAMES.get(name, name)), root)
     assert got.columns == cols
     assert_same_rows(spark_rows(got), want)
