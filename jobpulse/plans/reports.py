@@ -151,11 +151,3 @@ def skill_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
     )
     return counts.select("city_id", "profession_id", F.col("period").alias("dt"), "name", "cnt")
 
-
-__all__ = [
-    "METRICS_COLUMNS",
-    "weekly_metrics",
-    "weekly_top_skills",
-    "history_metrics",
-    "history_top_skills",
-]
