@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.salary import midpoint
-from jobpulse.operators.joins import bounded_broadcast
+from jobpulse.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from jobpulse.schemas import HOME_CURRENCY
 
 
@@ -31,7 +31,9 @@ def daily_rates(rates: DataFrame) -> DataFrame:
     )
 
 
-def with_rate(vacancies: DataFrame, rates: DataFrame, day_col: str = "dt") -> DataFrame:
+def with_rate(
+    vacancies: DataFrame, rates: DataFrame, day_col: str = "dt", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Add rate_to_rur: 1 for the home currency, else the rate in force on `day_col`,
     NULL when the currency has no rate on or before that day."""
     daily = daily_rates(rates)
@@ -39,7 +41,7 @@ def with_rate(vacancies: DataFrame, rates: DataFrame, day_col: str = "dt") -> Da
         F.min("day").alias("_first_day"), F.max("day").alias("_last_day")
     )
     v = vacancies.join(
-        bounded_broadcast(spans.withColumnRenamed("currency", "_span_currency")),
+        bounded_broadcast(spans.withColumnRenamed("currency", "_span_currency"), max_broadcast_rows),
         F.col("salary_currency") == F.col("_span_currency"),
         "left",
     ).withColumn(
@@ -50,7 +52,7 @@ def with_rate(vacancies: DataFrame, rates: DataFrame, day_col: str = "dt") -> Da
         F.col("currency").alias("_rate_currency"), F.col("day").alias("_day"), F.col("rate_to_rur").alias("_rate")
     )
     v = v.join(
-        bounded_broadcast(d),
+        bounded_broadcast(d, max_broadcast_rows),
         (F.col("salary_currency") == F.col("_rate_currency")) & (F.col("_rate_day") == F.col("_day")),
         "left",
     )
@@ -60,10 +62,10 @@ def with_rate(vacancies: DataFrame, rates: DataFrame, day_col: str = "dt") -> Da
     )
 
 
-def salary_in_rur(vacancies: DataFrame, rates: DataFrame) -> DataFrame:
+def salary_in_rur(vacancies: DataFrame, rates: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add salary (midpoint), rate_to_rur and salary_rur = salary * rate_to_rur."""
     return (
-        with_rate(vacancies, rates)
+        with_rate(vacancies, rates, max_broadcast_rows=max_broadcast_rows)
         .withColumn("salary", midpoint())
         .withColumn("salary_rur", F.col("salary") * F.col("rate_to_rur"))
     )
