@@ -152,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, log: np.ndarray, most: int = 100_000
     clean = marked.filter("toxic = 0").select(F.explode("words").alias("word")).groupBy("word").count()
     innocent = {row["word"]: row["count"] for row in clean.collect()}
     precision = {word: n / (n + innocent.get(word, 0) + 1) for word, n in often.items()}
-    telling = words_in({word for word, p in precision.items() if p > 0.5})
+    telling = words_in({word for word, p in precision.items() if p > 0.7})
     open_ = [set(row.words) for row in chosen.filter("toxic = 1").select(telling("text").alias("words")).collect()]
     learned: dict[str, float] = {}
     while open_:
