@@ -16,6 +16,10 @@ from jobpulse.llm.shingles import mix, shingle_set, similar
 #: times, those that share 85% once in five million.
 BANDS, ROWS = 48, 7
 
+#: Times that the members of a band are compared with one of them, drawn by hash,
+#: before those still apart are all compared.
+STARS = 2
+
 
 def sketch(items: np.ndarray, bins: int) -> np.ndarray:
     """A MinHash sketch of a non-empty set of 64-bit hashes, with every bin filled.
@@ -89,8 +93,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Two documents are linked if their sets share at least `percent` per cent of their
     union. Documents with equal sets count as one from the start. Distinct sets that
     share the key of a band are compared in full: first each with the smallest id of
-    its band, then, among those still apart, all that share a band. So a large group
-    of copies costs one comparison per document, and no link found by the bands is lost.
+    its band, then with members drawn by hash, and at last all that share a band and
+    are still apart. So a large group of copies costs a few comparisons per document
+    and band, and no link that the bands find is lost.
 
     docs needs doc_id and text. Returns doc_id, n_shingles, component_id (the smallest
     id that links lead to, its own included) and kept (doc_id = component_id), one row
@@ -119,20 +124,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tried = stored(members.filter("least < id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), "tried")
     links = stored(linked(tried, texts, words, percent), "links")
     groups = components(links)
-    placed = members.join(groups, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    placed = stored(placed.join(split.select("key"), "key", "left_semi"), "apart")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id")))
-        .filter(f"100 * least(x.size, y.size) >= {int(percent)} * greatest(x.size, y.size)")
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = stored(linked(apart, texts, words, percent), "links")
-    if not more.isEmpty():
-        groups = components(links.unionAll(more))
+    for turn in range(STARS + 1):
+        # members of bands that still hold several components
+        placed = members.join(groups, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("component"))
+        split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+        placed = stored(placed.join(split.select("key"), "key", "left_semi"), "apart")
+        others = placed
+        if turn < STARS:
+            centre = F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", "key", F.lit(turn)))
+            others = placed.groupBy("key").agg(centre.alias("centre")).select("key", "centre.*")
+        x, y = placed.alias("x"), others.alias("y")
+        apart = (
+            x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")))
+            .filter(f"100 * least(x.size, y.size) >= {int(percent)} * greatest(x.size, y.size)")
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+            .distinct()
+            .join(tried, ["a", "b"], "left_anti")
+        )
+        apart = stored(apart, "tried")
+        if apart.isEmpty():
+            if turn < STARS:
+                continue
+            break
+        more = stored(linked(apart, texts, words, percent), "links")
+        tried = tried.unionAll(apart)
+        if not more.isEmpty():
+            links = links.unionAll(more)
+            groups = components(links)
     placed = classes.join(groups, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
     )
