@@ -32,7 +32,7 @@ _RU, _EN = "_alias_name", "_alias_en_name"
 def _dictionary(profession: DataFrame) -> DataFrame:
     return profession.select(
         F.col("profession_id"), F.col("name").alias(_RU), F.col("en_name").alias(_EN)
-    )
+    ).distinct()
 
 
 def with_lower_name(vacancies: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def title_matches(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     aliases = (
         dictionary.select(
-            "profession_id", F.explode(F.array(F.col(_RU), F.col(_EN))).alias("alias")
+            "profession_id", _RU, _EN, F.explode(F.array(F.col(_RU), F.col(_EN))).alias("alias")
         )
         .where(F.col("alias").isNotNull())
         .distinct()
@@ -88,8 +88,9 @@ def title_matches(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return (
         grams.join(aliases, "gram")
         .where(F.col("lower_name").contains(F.col("alias")))
-        .select("lower_name", "profession_id")
+        .select("lower_name", "profession_id", _RU, _EN)
         .distinct()
+        .drop(_RU, _EN)
     )
 
 

@@ -40,10 +40,10 @@ def skill_edges(vacancies: DataFrame, min_ids: int = MIN_IDS) -> DataFrame:
     )
     rows = vacancies.where(F.col("vacancy_id").isNotNull()).select("vacancy_id", F.array_sort(names).alias("names"))
     # exact re-scrapes repeat the same array: their pairs are formed once
-    rows = rows.where(F.size("names") >= 2).distinct()
-    pairs = rows.select("vacancy_id", F.explode(_pairs(F.col("names"), lambda x: x)).alias("p"))
-    per_vacancy = pairs.select("vacancy_id", "p.a", "p.b").distinct()
-    return per_vacancy.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")).where(F.col("w") >= min_ids)
+    arrays = rows.where(F.size("names") >= 2).groupBy("vacancy_id").agg(F.collect_set("names").alias("arrays"))
+    # a vacancy's distinct pairs are formed inside its row, so only the arrays are shuffled
+    pairs = F.array_distinct(F.flatten(F.transform("arrays", lambda names: _pairs(names, lambda x: x))))
+    return arrays.select(F.explode(pairs).alias("p")).select("p.a", "p.b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")).where(F.col("w") >= min_ids)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -56,22 +56,24 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, size): component is the smallest node name in the node's
-    connected component, found by min-label propagation until no label changes."""
+    connected component.
+
+    Every round takes the smallest label among a node and its neighbours, and then the
+    label of that label, so the rounds grow with the logarithm of the longest chain.
+    It ends when no label changes.
+    """
     links = _both_directions(edges).select("src", "dst").checkpoint()
-    labels = nodes_of(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offered = links.join(labels, links.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
+    labels = links.groupBy(F.col("src").alias("node")).agg(F.least(F.first("src"), F.min("dst")).alias("label")).checkpoint()
+    changed = True
+    while changed:
+        offered = links.join(labels, links.dst == labels.node).select(F.col("src").alias("node"), "label")
+        nearest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("_near"))
+        further = labels.select(F.col("node").alias("_near"), F.col("label").alias("_far"))
+        updated = nearest.join(further, "_near").select("node", F.least("_near", "_far").alias("label")).checkpoint()
+        changed = not updated.join(labels.withColumnRenamed("label", "_old"), "node").where("label <> _old").isEmpty()
         labels = updated
-        if changed.isEmpty():
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("skill"), F.col("label").alias("component"), "size"
@@ -82,7 +84,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 1000,
     block: int = 10,
 ) -> DataFrame:
     """(node, pagerank) of the weighted undirected graph, by power iteration.
@@ -92,19 +93,18 @@ def pagerank(
     consecutive block results (an upper bound on the last step's change) is below
     `tolerance`. Ranks sum to 1; every node has an edge, so no rank leaks.
     """
-    both = _both_directions(edges)
+    both = _both_directions(edges).checkpoint()
     out_weight = both.groupBy("src").agg(F.sum("w").alias("_out"))
     transition = (
         both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
     )
-    nodes = nodes_of(edges).checkpoint()
+    nodes = both.select(F.col("src").alias("node")).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("skill"), F.lit(0.0).alias("pagerank"))
     base = (1.0 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    done = 0
-    while done < max_iterations:
+    while True:
         step = ranks
         for _ in range(block):
             flow = (
@@ -116,7 +116,6 @@ def pagerank(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
             )
         step = step.checkpoint()
-        done += block
         delta = (
             step.join(ranks.withColumnRenamed("rank", "_prev"), "node")
             .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))

@@ -9,8 +9,6 @@ its most frequent word, counted over rows, and reports its total rows, which ran
 the candidates for new dictionary entries.
 """
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
@@ -19,7 +17,11 @@ from pyspark.sql import functions as F
 
 from jobpulse.operators.title_model import TOKEN_PATTERN, unmatched_titles
 
-FEATURES = 1 << 16
+#: Hashed words: few enough for dense cluster centres.
+FEATURES = 1 << 13
+
+#: Clusters to form, whatever the number of titles.
+CLUSTERS = 60
 
 
 def title_words(title: F.Column) -> F.Column:
@@ -27,15 +29,13 @@ def title_words(title: F.Column) -> F.Column:
     return F.regexp_extract_all(title, F.lit(TOKEN_PATTERN), F.lit(0))
 
 
-def cluster_count(distinct_titles: int) -> int:
-    """Default number of clusters: about the square root of half the distinct titles."""
-    return max(2, min(500, int(math.sqrt(distinct_titles / 2))))
-
+def cluster_titles(titles: DataFrame, k: int = CLUSTERS, seeds: tuple = (11, 3, 29, 47)) -> DataFrame:
+    """(cluster, label, cluster_rows, lower_name, rows) for titles with (lower_name, rows).
 
-def cluster_titles(titles: DataFrame, k: int = None, seeds: tuple = (11, 3, 29, 47)) -> DataFrame:
-    """(cluster, label, cluster_rows, lower_name, rows) for titles with (lower_name, rows)."""
-    words = titles.withColumn("_words", title_words(F.col("lower_name")))
-    words = words.where(F.size("_words") > 0).checkpoint()
+    A title without words, such as one of punctuation, counts as a word of its own.
+    """
+    found = title_words(F.col("lower_name"))
+    words = titles.withColumn("_words", F.when(F.size(found) > 0, found).otherwise(F.array("lower_name"))).checkpoint()
     n = words.count()
     if n == 0:
         return words.select(
@@ -45,7 +45,7 @@ def cluster_titles(titles: DataFrame, k: int = None, seeds: tuple = (11, 3, 29,
             "lower_name",
             "rows",
         ).limit(0)
-    clusters = min(k or cluster_count(n), n)
+    clusters = min(k, n)
     vectors = (
         Pipeline(
             stages=[
@@ -79,5 +79,5 @@ def cluster_titles(titles: DataFrame, k: int = None, seeds: tuple = (11, 3, 29,
     )
 
 
-def title_clusters(vacancies: DataFrame, profession: DataFrame, k: int = None) -> DataFrame:
+def title_clusters(vacancies: DataFrame, profession: DataFrame, k: int = CLUSTERS) -> DataFrame:
     return cluster_titles(unmatched_titles(vacancies, profession), k)

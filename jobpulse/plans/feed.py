@@ -1,5 +1,7 @@
 """Jobs on the raw vacancy feed: validated ingest and the current-vacancy table."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,44 +15,63 @@ from jobpulse.sources.tables import inputs
 QUARANTINE = T.StructType(schemas.VACANCIES.fields + [T.StructField("reason", T.StringType())])
 
 
-def ingest_job(spark: SparkSession, raw_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+INGESTED = T.StructType(
+    QUARANTINE.fields + [T.StructField("load", T.StringType()), T.StructField("status", T.StringType())]
+)
+
+
+def ingest_job(
+    spark: SparkSession, raw_path: str, out_dir: str, fmt: str = "parquet", load_id: str = None
+) -> DataFrame:
     """Read raw vacancy files with the declared schema and split them into a clean
     table and a quarantine table, both partitioned by dt.
 
     Every row gets its validation reason (NULL when it passes) and a status, and the
-    rows are written in one job partitioned by (status, dt): the raw files are read
-    once, and `<out_dir>/vacancies/status=good` and `.../status=quarantine` are the
-    two tables. Partitions are replaced dynamically, so reingesting a day's files
-    replaces that day. Returns (status, rows) for the written rows.
+    raw files are read once. Each load is written to a folder of its own,
+    `<out_dir>/vacancies/load=<id>`, partitioned by (status, dt). Ingesting the same
+    load again replaces that folder alone, so files that bring late rows for a
+    publication day add to the day. load_id names the load; by default it is a digest
+    of raw_path. Returns (status, rows) for the rows of this load.
     """
+    load_id = load_id or hashlib.sha256(raw_path.encode()).hexdigest()[:16]
     raw = spark.read.schema(schemas.VACANCIES).format(fmt).load(raw_path)
     tagged = quality.with_reason(raw).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
     )
-    path = f"{out_dir}/vacancies"
+    path = f"{out_dir}/vacancies/load={load_id}"
     (
         tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("status", "dt")
         .parquet(path)
     )
-    counts = spark.read.parquet(path).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.select("status", "rows")
+    written = _ingested(spark, out_dir).where(F.col("load") == load_id)
+    return written.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(INGESTED).parquet(f"{out_dir}/vacancies")
 
 
 def good_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return warehouse.read_table(spark, f"{out_dir}/vacancies/status=good", schemas.VACANCIES)
+    return _ingested(spark, out_dir).where("status = 'good'").select(*schemas.VACANCIES.fieldNames())
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return warehouse.read_table(spark, f"{out_dir}/vacancies/status=quarantine", QUARANTINE)
+    return _ingested(spark, out_dir).where("status = 'quarantine'").select(*QUARANTINE.fieldNames())
 
 
 CURRENT = T.StructType(
     schemas.VACANCIES.fields
     + [T.StructField("first_loaded_at", T.TimestampNTZType()), T.StructField("versions", T.LongType())]
 )
-_LOG = T.StructType([T.StructField("day", T.DateType()), T.StructField("version", T.IntegerType())])
+_LOG = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("through", T.TimestampNTZType()),
+    ]
+)
 
 
 def _as_partial(df: DataFrame, from_state: bool) -> DataFrame:
@@ -80,33 +101,30 @@ def merge_batches_job(
     later), the first loaded_at and the number of rows seen. The merge is
     associative, so several consecutive day batches are merged in one job; each job
     writes a new version of the table and then records its days in a log, which is
-    the commit. A restart reads the log and resumes at the first unmerged day; a
-    version written without its log entry is rewritten. `max_jobs` stops early, as
-    a stop would. Returns the current table.
+    the commit. The log also keeps the latest loaded_at merged of each day: the next
+    run merges the rows after it, be they of a new day or of one merged before, and
+    none twice. A version written without its log entry is rewritten. `max_jobs` stops
+    early, as a stop would. Returns the current table.
     """
     log_path, state_root = f"{state_dir}/_merged_days", f"{state_dir}/state"
-    done = (
-        spark.read.schema(_LOG).parquet(log_path).agg(F.max("day"), F.max("version")).first()
-        if warehouse.exists(spark, log_path)
-        else (None, None)
+    log = spark.read.schema(_LOG).parquet(log_path) if warehouse.exists(spark, log_path) else spark.createDataFrame([], _LOG)
+    version = log.agg(F.max("version")).first()[0] or 0
+    merged_until = F.broadcast(log.groupBy("day").agg(F.max("through").alias("_until")))  # a row per day
+    pending = (
+        vacancies.withColumn("day", F.to_date("loaded_at"))
+        .join(merged_until, "day", "left")
+        .where(F.col("_until").isNull() | (F.col("loaded_at") > F.col("_until")))
     )
-    last_day, version = done[0], done[1] or 0
-    loaded_day = F.to_date("loaded_at")
-    # the batch calendar: one entry per load day, bounded by the days in the feed
-    days = [
-        r.day
-        for r in vacancies.select(loaded_day.alias("day"))
-        .where(F.lit(last_day).isNull() | (F.col("day") > F.lit(last_day)))
-        .distinct()
-        .orderBy("day")
-        .collect()
-    ]
+    # the batch calendar: one entry per load day with new rows
+    days = [tuple(r) for r in pending.groupBy("day").agg(F.max("loaded_at")).orderBy("day").collect()]
     jobs_run = 0
     for start in range(0, len(days), days_per_job):
         if max_jobs is not None and jobs_run >= max_jobs:
             break
         chunk = days[start : start + days_per_job]
-        batch = vacancies.where(loaded_day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        # rows that arrive while the job runs are left for the next one
+        planned = F.broadcast(spark.createDataFrame(chunk, "day date, _through timestamp_ntz"))
+        batch = pending.join(planned, "day").where(F.col("loaded_at") <= F.col("_through"))
         parts = _as_partial(batch, from_state=False)
         if version:
             state = spark.read.schema(CURRENT).parquet(f"{state_root}/v={version}")
@@ -123,7 +141,7 @@ def merge_batches_job(
         )
         version += 1
         merged.write.mode("overwrite").parquet(f"{state_root}/v={version}")
-        spark.createDataFrame([(d, version) for d in chunk], _LOG).coalesce(1).write.mode("append").parquet(
+        spark.createDataFrame([(day, version, through) for day, through in chunk], _LOG).coalesce(1).write.mode("append").parquet(
             log_path
         )
         jobs_run += 1

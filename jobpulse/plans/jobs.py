@@ -50,12 +50,12 @@ def weekly_load_job(
     day = as_date(as_of)
     check_profession_ids(profession)
     metrics_path, skills_path = f"{warehouse_dir}/metrics", f"{warehouse_dir}/skills"
-    warehouse.write_partitions(reports.weekly_metrics_report(vacancies, profession, day), metrics_path)
-    warehouse.write_partitions(reports.weekly_top_skills_report(vacancies, profession, day), skills_path)
+    warehouse.replace_partition(reports.weekly_metrics_report(vacancies, profession, day), metrics_path, day)
+    warehouse.replace_partition(reports.weekly_top_skills_report(vacancies, profession, day), skills_path, day)
     # the summary counts what the tables hold for as_of after the write
     counts = []
     for name, path, schema in (("metrics", metrics_path, schemas.METRICS), ("skills", skills_path, schemas.SKILLS)):
-        n = _written(spark, path, schema, [day]).count() if warehouse.exists(spark, path) else 0
+        n = _written(spark, path, schema, [day]).count()
         counts.append((name, day, n))
     return spark.createDataFrame(counts, "table_name string, dt date, rows bigint")
 

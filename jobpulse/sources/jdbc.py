@@ -35,14 +35,16 @@ def read_table(
     table: str,
     schema: T.StructType,
     properties: dict,
-    partition_column: str = "vacancy_id",
+    partition_column: str | None = None,
     num_partitions: int = 64,
     fetch_size: int = 10_000,
     json_arrays: bool = False,
 ) -> DataFrame:
-    """Read `table` in parallel ranges of `partition_column` with declared types."""
+    """Read `table` with declared types, in parallel ranges of `partition_column` if one is given."""
     props = dict(properties)
-    lo, hi = spark.read.jdbc(url, bounds_query(table, partition_column), properties=props).first()
+    lo = hi = None
+    if partition_column:
+        lo, hi = spark.read.jdbc(url, bounds_query(table, partition_column), properties=props).first()
     arrays = [f for f in schema.fields if isinstance(f.dataType, T.ArrayType)]
     reader = (
         spark.read.format("jdbc")

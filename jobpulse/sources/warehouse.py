@@ -20,6 +20,14 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "dt") -> Non
     )
 
 
+def replace_partition(df: DataFrame, path: str, value, partition_col: str = "dt") -> None:
+    """Make the rows of df all that the table at `path` holds for one partition value.
+
+    The partition's own folder is overwritten, so an empty df leaves it empty.
+    """
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report table back with its declared column order and types."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -66,7 +74,8 @@ def upsert(
     shared folder before the write, which cuts the lineage back to the files that
     the write replaces.
     """
-    incoming = incoming.select(*schema.fieldNames())
+    # the incoming rows are needed three times below: compute them once
+    incoming = incoming.select(*schema.fieldNames()).checkpoint()
     if exists(spark, path):
         touched = incoming.select(partition_col).distinct()
         stored = read_table(spark, path, schema).join(touched, partition_col, "left_semi")

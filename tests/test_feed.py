@@ -1,7 +1,9 @@
 """Feed jobs: validated ingest and the batch-merged current-vacancy table."""
 
+import datetime as dt
 import os
 
+from jobpulse import schemas
 from jobpulse.operators import latest, quality
 from jobpulse.plans import feed
 from jobpulse.plans.sql import load
@@ -38,3 +40,30 @@ def test_feed_against_reference_sql(spark):
         want, cols = duckdb_rows(load(name), root)
         assert got.columns == cols
         assert_same_rows(spark_rows(got), want)
+
+
+def _rows(spark, *rows):
+    """Vacancies of one publication day, given as (vacancy_id, loaded_at)."""
+    full = [
+        (i, 1, "повар", None, None, None, None, None, None, dt.date(2024, 5, 1), None, dt.datetime.fromisoformat(at))
+        for i, at in rows
+    ]
+    return spark.createDataFrame(full, schemas.VACANCIES)
+
+
+def test_a_second_file_of_a_day_adds_to_it(spark, scratch):
+    first = _rows(spark, (1, "2024-05-02T09:00"), (2, "2024-05-02T09:00"), (3, "2024-05-02T09:00"))
+    first.write.parquet(f"{scratch}/a")
+    _rows(spark, (99, "2024-05-03T09:00")).write.parquet(f"{scratch}/b")
+    for file in ("a", "b", "a", "b"):
+        feed.ingest_job(spark, f"{scratch}/{file}", f"{scratch}/out")
+    assert sorted(r.vacancy_id for r in feed.good_table(spark, f"{scratch}/out").collect()) == [1, 2, 3, 99]
+
+
+def test_later_rows_of_a_merged_day_are_merged_once(spark, scratch):
+    morning = [(1, "2024-05-02T09:00"), (2, "2024-05-02T09:00")]
+    evening = [(1, "2024-05-02T18:00"), (3, "2024-05-02T18:00")]
+    feed.merge_batches_job(spark, _rows(spark, *morning), scratch)
+    for _ in range(2):
+        got = feed.merge_batches_job(spark, _rows(spark, *morning, *evening), scratch)
+        assert {r.vacancy_id: r.versions for r in got.collect()} == {1: 2, 2: 1, 3: 1}

@@ -68,3 +68,9 @@ def test_edges_components_pagerank(spark, odd):
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
     for n in nodes:
         assert abs(ranks[n] - r[idx[n]]) < 1e-9
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}", 1) for i in range(70)], "a string, b string, w long")
+    got = graph.connected_components(chain).collect()
+    assert {(r.component, r.size) for r in got} == {("n000", 71)} and len(got) == 71

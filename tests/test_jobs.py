@@ -80,3 +80,11 @@ def test_upsert_replaces_only_matching_keys(spark, scratch):
     stored = warehouse.read_table(spark, scratch, jobs.MERGED_METRICS)
     assert stored.count() == 5
     assert stored.where(F.col("source") == "weekly").count() == 1
+
+
+def test_weekly_rerun_with_an_empty_report_leaves_no_rows(spark, scratch):
+    v, p = golden.frames(spark)
+    jobs.weekly_load_job(spark, v, p, scratch, golden.AS_OF)
+    again = jobs.weekly_load_job(spark, v.limit(0), p, scratch, golden.AS_OF).collect()
+    assert {(r.table_name, r.rows) for r in again} == {("metrics", 0), ("skills", 0)}
+    assert warehouse.read_table(spark, f"{scratch}/metrics", schemas.METRICS).count() == 0

@@ -34,5 +34,6 @@ def test_every_unmatched_title_is_clustered(spark, odd):
 
     t = inputs(spark, odd)
     out = analytics.title_clusters(spark, odd)
-    titles = unmatched_titles(t.vacancies, t.profession).where(F.size(title_words(F.col("lower_name"))) > 0)
+    titles = unmatched_titles(t.vacancies, t.profession)
+    assert not titles.where(F.size(title_words(F.col("lower_name"))) == 0).isEmpty()
     assert out.count() == titles.count()
