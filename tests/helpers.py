@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("vacancies", "profession", "areas", "currency_rates")
+TABLES = ("vacancies", "profession", "areas", "currency_rates", "documents")
 
 
 def data_dir(sf: str) -> str:
