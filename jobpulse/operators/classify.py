@@ -32,7 +32,7 @@ _RU, _EN = "_alias_name", "_alias_en_name"
 def _dictionary(profession: DataFrame) -> DataFrame:
     return profession.select(
         F.col("profession_id"), F.col("name").alias(_RU), F.col("en_name").alias(_EN)
-    ).distinct()
+    )
 
 
 def with_lower_name(vacancies: DataFrame) -> DataFrame:
@@ -71,8 +71,10 @@ def title_matches(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     0 to GRAM, so a title containing the alias always meets it in the equi-join.
     """
     aliases = (
-        dictionary.select(
-            "profession_id", _RU, _EN, F.explode(F.array(F.col(_RU), F.col(_EN))).alias("alias")
+        dictionary.groupBy("profession_id", _RU, _EN)
+        .agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+        .select(
+            "profession_id", _RU, _EN, "_copies", F.explode(F.array(F.col(_RU), F.col(_EN))).alias("alias")
         )
         .where(F.col("alias").isNotNull())
         .distinct()
@@ -88,9 +90,11 @@ def title_matches(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return (
         grams.join(aliases, "gram")
         .where(F.col("lower_name").contains(F.col("alias")))
-        .select("lower_name", "profession_id", _RU, _EN)
+        .select("lower_name", "profession_id", _RU, _EN, "_copies")
         .distinct()
-        .drop(_RU, _EN)
+        # a repeated dictionary row counts as often as when it is broadcast
+        .select("lower_name", "profession_id", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+        .drop("_copy")
     )
 
 
