@@ -16,9 +16,8 @@ from jobpulse.llm.shingles import mix, shingle_set, similar
 #: times, those that share 85% once in five million.
 BANDS, ROWS = 48, 7
 
-#: Times that the members of a band are compared with one of them, drawn by hash,
-#: before those still apart are all compared.
-STARS = 2
+#: Counters that tell frequent shingles from rare ones, whatever the number of texts.
+COUNTERS = 1 << 18
 
 
 def sketch(items: np.ndarray, bins: int) -> np.ndarray:
@@ -87,15 +86,76 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(batches, "a long, b long")
 
 
+def rarest(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, component, size, place, key): the first shingles of every text in order of rarity.
+
+    Of two sets that share `percent` of their union, the first common shingle lies
+    within these. Texts are (id, component, text). Counts are kept by hash in a fixed
+    number of counters: any order that all sets share is right, and this one is short.
+    """
+
+    def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in rows:
+            for text in batch.column(0):
+                np.add.at(counts, (shingle_set(text.as_py(), words) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["slot", "n"])
+
+    total = texts.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[total.slot.to_numpy(np.int64)] = total.n
+
+    def first(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for i, text in enumerate(batch.column(2)):
+                items = shingle_set(text.as_py(), words)
+                order = np.lexsort((items, frequency[(items % np.uint64(COUNTERS)).astype(np.int64)]))
+                keys = items[order[: len(items) * (100 - percent) // 100 + 1]].view(np.int64)
+                of = (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(items))
+                columns = [pa.array([value] * len(keys), pa.int64()) for value in of]
+                columns += [pa.array(np.arange(len(keys))), pa.array(keys)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "size", "place", "key"])
+
+    schema = "id long, component long, size long, place long, key long"
+    return texts.select("id", "component", "text").mapInArrow(first, schema)
+
+
+def still_apart(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of different components that can still be similar enough.
+
+    They share one of their rarest shingles, and what follows it in both is long
+    enough for the overlap they need. A passage that many texts share brings none of
+    them together unless it makes up nearly all of the shorter one.
+    """
+    first = stored(rarest(texts, words, percent), "rarest-shingles")
+    parts = first.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    mixed = parts.groupBy("key").agg(largest, F.count(F.lit(1)).alias("parts"))
+    # the shorter text of a pair meets the longer one within an even shorter stretch
+    early = (100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")
+    rows = first.join(mixed.filter("parts > 1").select("key", "largest"), "key").withColumn("early", early)
+    x = rows.filter("component != largest").withColumn("side", F.when(F.col("early"), 1).otherwise(2)).alias("x")
+    y = rows.withColumn("side", F.explode(F.expr("if(early, array(1, 2), array(1))"))).alias("y")
+    enough = F.expr(f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)")
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.side") == F.col("y.side"))
+    return (
+        x.join(y, same & (F.col("x.component") != F.col("y.component")) & enough)
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
     Two documents are linked if their sets share at least `percent` per cent of their
     union. Documents with equal sets count as one from the start. Distinct sets that
-    share the key of a band are compared in full: first each with the smallest id of
-    its band, then with members drawn by hash, and at last all that share a band and
-    are still apart. So a large group of copies costs a few comparisons per document
-    and band, and no link that the bands find is lost.
+    share the key of a band are compared in full, each with the smallest id of its
+    band. Where a band still holds several components, their members are compared if
+    they share one of their rarest shingles and can overlap enough, which every
+    similar pair does. So a large group of copies costs a few comparisons per
+    document and band, and no link that the bands find is lost.
 
     docs needs doc_id and text. Returns doc_id, n_shingles, component_id (the smallest
     id that links lead to, its own included) and kept (doc_id = component_id), one row
@@ -109,7 +169,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keys = (
         sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
+        .select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     )
     shared = keys.groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
     members = stored(keys.join(shared.select("key", "least"), "key"), "band-members")
@@ -124,33 +184,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tried = stored(members.filter("least < id").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), "tried")
     links = stored(linked(tried, texts, words, percent), "links")
     groups = components(links)
-    for turn in range(STARS + 1):
-        # members of bands that still hold several components
-        placed = members.join(groups, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("component"))
-        split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-        placed = stored(placed.join(split.select("key"), "key", "left_semi"), "apart")
-        others = placed
-        if turn < STARS:
-            centre = F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", "key", F.lit(turn)))
-            others = placed.groupBy("key").agg(centre.alias("centre")).select("key", "centre.*")
-        x, y = placed.alias("x"), others.alias("y")
-        apart = (
-            x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")))
-            .filter(f"100 * least(x.size, y.size) >= {int(percent)} * greatest(x.size, y.size)")
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        apart = stored(apart, "tried")
-        if apart.isEmpty():
-            if turn < STARS:
-                continue
-            break
-        more = stored(linked(apart, texts, words, percent), "links")
-        tried = tried.unionAll(apart)
-        if not more.isEmpty():
-            links = links.unionAll(more)
-            groups = components(links)
+    placed = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    apart = placed.join(split.select("key"), "key", "left_semi").select("id", "component").distinct()
+    apart = still_apart(stored(apart.join(texts, "id"), "apart"), words, percent).join(tried, ["a", "b"], "left_anti")
+    more = stored(linked(apart, texts, words, percent), "links")
+    if not more.isEmpty():
+        groups = components(links.unionAll(more))
     placed = classes.join(groups, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
     )

@@ -7,7 +7,7 @@ import duckdb
 
 from jobpulse.llm.exact_dedup import REFERENCE_SQL, exact_duplicates
 from jobpulse.llm.mixing import mix
-from jobpulse.llm.near_dedup import near_duplicates
+from jobpulse.llm.near_dedup import near_duplicates, still_apart
 
 SCHEMA = "doc_id long, text string, source string, kept string, component string"
 
@@ -65,6 +65,15 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.collect())
 
 
+def test_texts_around_a_common_passage_are_compared_only_if_similar(spark):
+    passage = [f"p{w}" for w in range(100)]
+    texts = {i: " ".join([*passage, *(f"own{i}x{w}" for w in range(15 + i % 9))]) for i in range(60)}
+    texts |= {100 + i: " ".join([*passage, *(f"near{w}" for w in range(20)), f"end{i}"]) for i in range(4)}
+    rows = [(i, i, text) for i, text in texts.items()]
+    found = still_apart(spark.createDataFrame(rows, "id long, component long, text string"), 4, 80).collect()
+    assert {(100 + a, 100 + b) for b in range(4) for a in range(b)} == {(r.a, r.b) for r in found}
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
