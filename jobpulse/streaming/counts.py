@@ -1,11 +1,8 @@
 """Streaming skill mentions per profession and publication day, kept up to date.
 
-Each micro-batch counts the mentions of its own rows and writes those partial
-counts to `<table_dir>/batch_id=<n>`; the running count of a key is the sum over
-all batches written so far, taken when the table is read. A micro-batch replayed
-after a restart overwrites its own folder with the same rows, so nothing is counted
-twice, and the work per batch grows with the batch, not with the history: no
-aggregation state has to be rewritten as the stream goes on.
+Each micro-batch counts the mentions of its own rows and adds those partial counts to
+the table; the running count of a key is their sum, taken when the table is read. The
+work per batch grows with the batch, not with the history.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse.operators.classify import classify
+from jobpulse.streaming import batches
 from jobpulse.streaming.source import start
 
 SKILL_COUNTS = T.StructType(
@@ -37,18 +35,25 @@ def skill_mentions(rows: DataFrame, profession: DataFrame) -> DataFrame:
     )
 
 
+def summed(parts: DataFrame) -> DataFrame:
+    """One row per key from the partial counts of several batches."""
+    return parts.groupBy(*KEYS).agg(F.sum("mentions").alias("mentions"))
+
+
 def start_skill_counts(
-    stream: DataFrame, profession: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None
+    stream: DataFrame,
+    profession: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict = None,
+    compact_every: int = 50,
 ):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        skill_mentions(batch, profession).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        batches.add_batch(skill_mentions(batch, profession), batch_id, table_dir, summed, compact_every)
 
-    return start(
-        stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger
-    )
+    return start(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger)
 
 
 def read_counts(spark, table_dir: str) -> DataFrame:
-    """The running counts: partial counts of every written batch, summed per key."""
-    parts = spark.read.schema(SKILL_COUNTS).parquet(table_dir)
-    return parts.groupBy(*KEYS).agg(F.sum("mentions").alias("mentions")).select(*SKILL_COUNTS.fieldNames())
+    """The running counts over every batch written so far."""
+    return batches.read_table(spark, table_dir, SKILL_COUNTS, summed)

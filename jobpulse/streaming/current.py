@@ -1,70 +1,27 @@
 """Streaming current-vacancy table: the latest scrape of every vacancy id.
 
-Each micro-batch is merged into the table by vacancy_id: an arriving row replaces
-the stored one when its loaded_at is later or equal. Every batch writes a new
-version of the table to `<table_dir>/v=<batch id>`, computed from the latest
-committed version before it, so replaying a batch after a restart rewrites the same
-version and neither repeats nor loses an update.
+Each micro-batch adds the latest row of the ids that it brings; the table is the latest
+row per id over all batches, whatever their order. So a batch writes its own ids, not
+the whole table.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobpulse import schemas
-from jobpulse.schemas import VACANCY_COLUMNS
-from jobpulse.sources import warehouse
+from jobpulse.operators.latest import current_vacancies
+from jobpulse.streaming import batches
 from jobpulse.streaming.source import start
 
-_OTHER = [c for c in VACANCY_COLUMNS if c not in ("vacancy_id", "loaded_at")]
 
+def start_current(
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None, compact_every: int = 50
+):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batches.add_batch(current_vacancies(batch), batch_id, table_dir, current_vacancies, compact_every)
 
-def _ranked(df: DataFrame, incoming: bool) -> DataFrame:
-    # ordered by loaded_at, then incoming before stored, then the rest for determinism
-    return df.select(
-        "vacancy_id",
-        F.struct(F.col("loaded_at"), F.lit(1 if incoming else 0).alias("_incoming"), *[F.col(c) for c in _OTHER]).alias(
-            "_row"
-        ),
-    )
-
-
-def latest_version(spark, table_dir: str, before: int = None):
-    """The highest committed version number below `before`, or None."""
-    versions = [
-        v
-        for v in warehouse.committed_versions(spark, table_dir)
-        if before is None or v < before
-    ]
-    return max(versions) if versions else None
-
-
-def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    spark = batch.sparkSession
-    parts = _ranked(batch.where(F.col("vacancy_id").isNotNull()), incoming=True)
-    prev = latest_version(spark, table_dir, before=batch_id)
-    if prev is not None:
-        stored = spark.read.schema(schemas.VACANCIES).parquet(f"{table_dir}/v={prev}")
-        parts = parts.unionByName(_ranked(stored, incoming=False))
-    merged = (
-        parts.groupBy("vacancy_id")
-        .agg(F.max("_row").alias("_row"))
-        .select("vacancy_id", "_row.*")
-        .select(*VACANCY_COLUMNS)
-    )
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
-
-
-def start_current(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None):
-    return start(
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, table_dir)).option(
-            "checkpointLocation", checkpoint_dir
-        ),
-        trigger,
-    )
+    return start(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger)
 
 
 def current_table(spark, table_dir: str) -> DataFrame:
-    v = latest_version(spark, table_dir)
-    if v is None:
-        return spark.createDataFrame([], schemas.VACANCIES)
-    return spark.read.schema(schemas.VACANCIES).parquet(f"{table_dir}/v={v}")
+    """One row per vacancy id: its latest over every batch written so far."""
+    return batches.read_table(spark, table_dir, schemas.VACANCIES, current_vacancies)

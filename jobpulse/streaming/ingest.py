@@ -1,48 +1,67 @@
 """Streaming ingest: validated rows to a dt-partitioned table, bad rows to quarantine.
 
-Two queries read the same feed, each into a file sink with its own checkpoint, which
-makes both exactly-once across restarts. The clean query drops exact copies: the
-copy key includes loaded_at, the event-time column, so the de-duplication state for
-a row is released once the watermark passes its write time.
+An exact copy of a row is dropped whenever it arrives: a micro-batch compares its rows
+with those stored for the same publication days, so no row is lost for being late and
+no state grows with the stream. Each batch writes to folders of its own, which a replay
+after a restart overwrites with the same rows.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from jobpulse import schemas
 from jobpulse.operators import quality
 from jobpulse.schemas import VACANCY_COLUMNS
-from jobpulse.streaming.source import start, with_event_time
-
-# How long after a row's write time an exact copy of it may still arrive.
-COPY_HORIZON = "1 day"
-
-
-def clean_rows(stream: DataFrame) -> DataFrame:
-    """Distinct rows that pass validation."""
-    timed = with_event_time(stream, COPY_HORIZON)
-    good = quality.with_reason(timed).where(F.col("reason").isNull())
-    return good.dropDuplicates(VACANCY_COLUMNS + ["_loaded_ts"]).select(*VACANCY_COLUMNS)
-
-
-def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None):
-    """Start both sinks; returns (clean query, quarantine query)."""
-    # one file per publication day and batch instead of one per day and task
-    clean = start(
-        clean_rows(stream)
-        .repartition("dt")
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("dt")
-        .option("path", f"{table_dir}/vacancies")
-        .option("checkpointLocation", f"{checkpoint_dir}/vacancies"),
-        trigger,
-    )
-    bad = start(
-        quality.bad_rows(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{table_dir}/quarantine")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
-        trigger,
-    )
-    return clean, bad
+from jobpulse.streaming import batches
+from jobpulse.streaming.source import start
+
+QUARANTINE = T.StructType([*schemas.VACANCIES.fields, T.StructField("reason", T.StringType())])
+
+
+def new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Distinct valid rows of a micro-batch that no earlier batch has stored."""
+    rows = quality.good_rows(batch).distinct()
+    stored = batches.read_batches(batch.sparkSession, f"{table_dir}/vacancies", schemas.VACANCIES)
+    # copies share their publication day, so only the folders of these days are read
+    days = [r.dt for r in rows.select("dt").distinct().collect()]
+    stored = stored.where((F.col("batch_id") < batch_id) & F.col("dt").isin(days))
+    same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VACANCY_COLUMNS])
+    return rows.alias("new").join(stored.alias("old"), same, "left_anti")
+
+
+def start_ingest(
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None, files_per_day: int = 4
+):
+    """Start the query that fills `<table_dir>/vacancies` and `<table_dir>/quarantine`.
+
+    A batch writes up to `files_per_day` files for each publication day, which also
+    spreads a day that holds most rows over as many tasks.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        part = F.pmod(F.hash("vacancy_id"), F.lit(files_per_day))
+        (
+            new_rows(batch, batch_id, table_dir)
+            .repartition("dt", part)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("dt")
+            .parquet(f"{table_dir}/vacancies/batch_id={batch_id}")
+        )
+        quality.bad_rows(batch).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
+
+    return start(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger)
+
+
+def clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The valid rows stored so far, each once."""
+    return batches.read_batches(spark, f"{table_dir}/vacancies", schemas.VACANCIES).select(*VACANCY_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rejected rows so far, with the reason."""
+    return batches.read_batches(spark, f"{table_dir}/quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())

@@ -1,7 +1,6 @@
 """The vacancy feed as a stream of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobpulse import schemas
@@ -21,15 +20,6 @@ def vacancy_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
-def with_event_time(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Add `_loaded_ts`, loaded_at as a session-time-zone timestamp, and a
-    watermark on it: the feed arrives in loaded_at order, so the watermark is the
-    latest write time seen."""
-    return stream.withColumn("_loaded_ts", F.col("loaded_at").cast("timestamp")).withWatermark(
-        "_loaded_ts", delay
-    )
-
-
 def start(writer, trigger: dict = None) -> StreamingQuery:
     """Start a stream writer; the default trigger processes what is available and stops."""
     trig = trigger if trigger is not None else {"availableNow": True}

@@ -1,193 +1,154 @@
 """Streaming weekly metrics, one report per publication week, emitted once when closed.
 
-A row belongs to the week (Monday M to M+6) holding its publication day and counts
-only if it was written before M+10 00:00; later rows are dropped as too late. The
-watermark follows the write time (the feed arrives in loaded_at order).
-
-State is kept per (week, bucket), where the bucket is a hash of (city, profession)
-into BUCKETS slots: each micro-batch calls Python once per bucket with data, not once
-per city and profession, and a hot city is spread over many buckets. A bucket's
-state holds one vector of counters per (city, profession) as parallel arrays, and has
-an event-time timeout at M+10. When the watermark passes it the bucket emits one row
-per (city, profession) and its state is removed; the report columns are derived from
-the counters with the same expressions as the batch report.
+A row belongs to the week (Monday M to M+6) holding its publication day and counts only
+if it was written before M+10 00:00; later rows are dropped as too late.
+
+Each micro-batch is summed per week, city and profession, and the sums are stored under
+its batch id. The feed arrives in the order of loaded_at, so the first row written at or
+after M+10 00:00 closes the week: the batch that brings it adds up the week's sums and
+writes the report. All folders belong to one batch, and a replay after a restart
+overwrites them with the same rows, so no week is repeated or lost.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
-from jobpulse.functions.dates import week_start
+from jobpulse import schemas
+from jobpulse.functions.dates import day_start, week_start
 from jobpulse.functions.salary import is_home_currency, midpoint, round2
 from jobpulse.operators.classify import classify
 from jobpulse.schemas import EXPERIENCE_LEVELS, METRICS_COLUMNS, SCHEDULES
-from jobpulse.streaming.source import start, with_event_time
+from jobpulse.streaming import batches
+from jobpulse.streaming.source import start
 
 CLOSE_AFTER_DAYS = 10  # a week closes at 00:00 three days after its Sunday
-BUCKETS = 32
-
-_EXP = [name for _, name in EXPERIENCE_LEVELS]
-_SCHED = [col for _, col in SCHEDULES]
-COUNTERS = (
-    ["cnt", "sal_sum", "sal_n", "home"]
-    + [f"{n}_cnt" for n in _EXP]
-    + [f"{n}_sum" for n in _EXP]
-    + [f"{n}_n" for n in _EXP]
-    + _SCHED
-)
-_DOUBLE = {"sal_sum"} | {f"{n}_sum" for n in _EXP}
-_GROUP = ["city_id", "profession_id"]
-STATE_SCHEMA = (
-    "city_id array<int>, profession_id array<int>, "
-    + ", ".join(f"{c} array<{'double' if c in _DOUBLE else 'long'}>" for c in COUNTERS)
-    + ", close_ms long"
-)
-OUTPUT_SCHEMA = "week_start date, city_id int, profession_id int, " + ", ".join(
-    f"{c} {'double' if c in _DOUBLE else 'long'}" for c in COUNTERS
+
+KEYS = ["week_start", "city_id", "profession_id"]
+LEVELS = [name for _, name in EXPERIENCE_LEVELS]
+SUMS = ["salary_sum", *[f"{name}_sum" for name in LEVELS]]
+COUNTS = [
+    "cnt",
+    "salary_n",
+    "home",
+    *[f"{name}_{what}" for name in LEVELS for what in ("cnt", "n")],
+    *[column for _, column in SCHEDULES],
+]
+PARTIAL = T.StructType(
+    [T.StructField("week_start", T.DateType())]
+    + [T.StructField(c, T.IntegerType()) for c in KEYS[1:]]
+    + [T.StructField(c, T.DoubleType()) for c in SUMS]
+    + [T.StructField(c, T.LongType()) for c in COUNTS]
 )
+MARK = T.StructType([T.StructField("written", T.DateType())])
 
 
-def _one(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
+def in_time() -> F.Column:
+    """Whether a row was written before its publication week closed."""
+    return F.col("loaded_at") < day_start(F.date_add(week_start(F.col("dt")), CLOSE_AFTER_DAYS))
 
 
-def contributions(classified: DataFrame) -> DataFrame:
-    """Each row's additions to its group's counters, computed in the JVM."""
-    sal = midpoint()
-    home = is_home_currency()
-    cols = [
-        _one(F.col("vacancy_id").isNotNull()).alias("cnt"),
-        F.coalesce(sal, F.lit(0.0)).alias("sal_sum"),
-        _one(sal.isNotNull()).alias("sal_n"),
-        _one(home).alias("home"),
+def partial_sums(rows: DataFrame, profession: DataFrame) -> DataFrame:
+    """What a set of rows adds to the report of each week, city and profession."""
+    salary, home = midpoint(), is_home_currency()
+    adds = [
+        F.count("vacancy_id").alias("cnt"),
+        F.sum(salary).alias("salary_sum"),
+        F.count(salary).alias("salary_n"),
+        F.count_if(home).alias("home"),
     ]
     for level, name in EXPERIENCE_LEVELS:
-        cols.append(_one(F.col("experience") == F.lit(level)).alias(f"{name}_cnt"))
-    for level, name in EXPERIENCE_LEVELS:
-        hit = home & (F.col("experience") == F.lit(level)) & sal.isNotNull()
-        cols.append(F.when(hit, sal).otherwise(F.lit(0.0)).alias(f"{name}_sum"))
-    for level, name in EXPERIENCE_LEVELS:
-        hit = home & (F.col("experience") == F.lit(level)) & sal.isNotNull()
-        cols.append(_one(hit).alias(f"{name}_n"))
-    for value, col in SCHEDULES:
-        cols.append(_one(F.col("schedule") == F.lit(value)).alias(col))
-    bucket = F.pmod(F.xxhash64("city_id", "profession_id"), F.lit(BUCKETS)).cast("int")
-    return classified.select(
-        "week_start", bucket.alias("bucket"), "city_id", "profession_id", "_close_ms", "_loaded_ts", *cols
-    )
-
-
-def _state_frame(state) -> pd.DataFrame:
-    row = state.get
-    data = {"city_id": list(row[0]), "profession_id": list(row[1])}
-    for i, c in enumerate(COUNTERS):
-        data[c] = list(row[2 + i])
-    return pd.DataFrame(data)
-
-
-def _accumulate(key, batches, state):
-    """Fold a micro-batch's rows into the bucket's counters, or emit them on timeout."""
-    week = key[0]
-    if state.hasTimedOut:
-        out = _state_frame(state)
-        state.remove()
-        out.insert(0, "week_start", week)
-        yield out[["week_start"] + _GROUP + COUNTERS]
-        return
-    frames, close_ms = [], None
-    for pdf in batches:
-        frames.append(pdf[_GROUP + COUNTERS])
-        close_ms = int(pdf["_close_ms"].iloc[0])
-    if state.exists:
-        frames.append(_state_frame(state))
-        close_ms = int(state.get[-1])
-    totals = pd.concat(frames, ignore_index=True).groupby(_GROUP, sort=False).sum().reset_index()
-    values = [totals["city_id"].astype("int64").tolist(), totals["profession_id"].astype("int64").tolist()]
-    for c in COUNTERS:
-        col = totals[c].to_numpy()
-        values.append(col.astype(np.float64).tolist() if c in _DOUBLE else col.astype(np.int64).tolist())
-    state.update(tuple(values) + (close_ms,))
-    state.setTimeoutTimestamp(close_ms)
-
-
-def report(counters: DataFrame) -> DataFrame:
-    """The 18 metrics columns from emitted counters; groups without a home-currency
-    row are dropped, as in the batch report."""
-
-    def nz(c):
-        return F.when(F.col(c) > 0, F.col(c))
-
-    def mean(s, n):
-        return round2(F.when(F.col(n) > 0, F.col(s) / F.col(n)))
-
-    exprs = {
+        at_level = F.col("experience") == level
+        paid = F.when(home & at_level, salary)
+        adds += [
+            F.count_if(at_level).alias(f"{name}_cnt"),
+            F.sum(paid).alias(f"{name}_sum"),
+            F.count(paid).alias(f"{name}_n"),
+        ]
+    adds += [F.count_if(F.col("schedule") == value).alias(column) for value, column in SCHEDULES]
+    counted = rows.where(in_time() & F.col("city_id").isNotNull()).withColumn("week_start", week_start(F.col("dt")))
+    return classify(counted, profession).groupBy(*KEYS).agg(*adds).select(*PARTIAL.fieldNames())
+
+
+def report(parts: DataFrame) -> DataFrame:
+    """The metrics columns from partial sums; groups without a home-currency row are
+    dropped, as in the batch report."""
+    total = parts.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS + COUNTS]).where("home > 0")
+
+    def mean(sums: str, n: str) -> F.Column:
+        return round2(F.when(F.col(n) > 0, F.col(sums) / F.col(n)))
+
+    columns = {
         "city_id": F.col("city_id"),
         "profession_id": F.col("profession_id"),
         "dt": F.date_add("week_start", 7),
         "cnt": F.col("cnt"),
-        "avg_salary": mean("sal_sum", "sal_n"),
+        "avg_salary": mean("salary_sum", "salary_n"),
     }
-    for name in _EXP:
-        exprs[f"{name}_cnt"] = nz(f"{name}_cnt")
-        exprs[f"{name}_avg_salary"] = mean(f"{name}_sum", f"{name}_n")
-    for col in _SCHED:
-        exprs[col] = nz(col)
-    return counters.where(F.col("home") > 0).select(*[exprs[c].alias(c) for c in METRICS_COLUMNS])
-
-
-def weekly_counters(stream: DataFrame, profession: DataFrame) -> DataFrame:
-    """Closed weeks' counters from the feed (append-only)."""
-    timed = with_event_time(stream)
-    wk = week_start(F.col("dt"))
-    close = F.date_add(wk, CLOSE_AFTER_DAYS)
-    # The keep condition refers to the event-time column so that the optimizer keeps
-    # it above the watermark: rows that are dropped as too late still move event
-    # time forward, which is what closes the last weeks of the feed.
-    keep = F.when(
-        F.col("_loaded_ts").isNotNull(),
-        F.col("city_id").isNotNull() & (F.col("loaded_at") < close.cast("timestamp_ntz")),
-    )
-    rows = (
-        timed.withColumn("week_start", wk)
-        .where(keep)
-        .withColumn("_close_ms", F.unix_millis(close.cast("timestamp")))
-    )
-    parts = contributions(classify(rows, profession))
-    return parts.groupBy("week_start", "bucket").applyInPandasWithState(
-        _accumulate, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    for name in LEVELS:
+        columns[f"{name}_cnt"] = F.nullif(F.col(f"{name}_cnt"), F.lit(0))
+        columns[f"{name}_avg_salary"] = mean(f"{name}_sum", f"{name}_n")
+    for _, column in SCHEDULES:
+        columns[column] = F.nullif(F.col(column), F.lit(0))
+    return total.select(*[columns[c].alias(c) for c in METRICS_COLUMNS])
+
+
+def last_day(marks: DataFrame) -> dt.date | None:
+    """The latest day on which a row was written."""
+    return marks.agg(F.max("written")).first()[0]
+
+
+def add_batch(batch: DataFrame, batch_id: int, profession: DataFrame, table_dir: str) -> None:
+    """Store the sums of a micro-batch and report the weeks that it closes."""
+    spark = batch.sparkSession
+    (
+        partial_sums(batch, profession)
+        .repartition("week_start")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("week_start")
+        .parquet(f"{table_dir}/sums/batch_id={batch_id}")
     )
+    mark = batch.agg(F.max(F.to_date("loaded_at")).alias("written"))
+    mark.write.mode("overwrite").parquet(f"{table_dir}/marks/batch_id={batch_id}")
+
+    marks = batches.read_batches(spark, f"{table_dir}/marks", MARK)
+    before, now = last_day(marks.where(F.col("batch_id") < batch_id)), last_day(marks.where(F.col("batch_id") <= batch_id))
+    closes = F.date_add("week_start", CLOSE_AFTER_DAYS)
+    closed = (F.col("batch_id") <= batch_id) & (closes <= F.lit(now))
+    if before is not None:
+        closed &= closes > F.lit(before)
+    parts = batches.read_batches(spark, f"{table_dir}/sums", PARTIAL).where(closed)
+    report(parts).write.mode("overwrite").parquet(f"{table_dir}/report/batch_id={batch_id}")
 
 
 def start_weekly_metrics(
     stream: DataFrame, profession: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict = None
 ):
-    """Start the query writing each closed week's report rows to a Parquet table."""
-    out = report(weekly_counters(stream, profession))
-    return start(
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir),
-        trigger,
-    )
+    """Start the query that reports each week once it has closed."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch, batch_id, profession, table_dir)
+
+    return start(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger)
+
+
+def weekly_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The reports of all weeks closed so far."""
+    return batches.read_batches(spark, f"{table_dir}/report", schemas.METRICS).select(*METRICS_COLUMNS)
 
 
 def counted_rows(vacancies: DataFrame) -> DataFrame:
     """Batch view of the rows the streaming report counts: written before their
     week closed. With period = the week's report date (Monday after the week)."""
-    wk = week_start(F.col("dt"))
-    return vacancies.where(
-        F.col("loaded_at") < F.date_add(wk, CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-    ).withColumn("period", F.date_add(wk, 7))
+    return vacancies.where(in_time()).withColumn("period", F.date_add(week_start(F.col("dt")), 7))
 
 
 def late_row_audit(vacancies: DataFrame) -> DataFrame:
     """Per publication week (dt = its report date M+7): rows, and the rows the
     streaming report drops because they were written at or after M+10 00:00."""
-    wk = week_start(F.col("dt"))
-    late = F.col("loaded_at") >= F.date_add(wk, CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-    return vacancies.groupBy(F.date_add(wk, 7).alias("dt")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows")
+    return vacancies.groupBy(F.date_add(week_start(F.col("dt")), 7).alias("dt")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~in_time()).alias("late_rows")
     )

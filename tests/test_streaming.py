@@ -6,11 +6,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse import schemas
 from jobpulse.operators import breakdowns, latest, quality
 from jobpulse.operators.classify import classify
+from jobpulse.plans import streams
+from jobpulse.plans.sql import load
+from jobpulse.sources import warehouse
 from jobpulse.sources.tables import inputs
-from jobpulse.streaming import counts, current, ingest, source, weekly
-from tests.helpers import assert_same_rows, spark_rows
+from jobpulse.streaming import batches, counts, current, ingest, source, weekly
+from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,20 +38,16 @@ def _write_feed(spark, rows, folder, first, last):
 def _run_in_two_parts(spark, rows, scratch, start):
     feed_dir, table, ckpt = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ckpt"
     _write_feed(spark, rows, feed_dir, dt.date(2024, 3, 1), dt.date(2024, 4, 15))
-    for q in start(source.vacancy_stream(spark, feed_dir, files_per_batch=2), table, ckpt):
-        source.run_until_done(q)
+    source.run_until_done(start(source.vacancy_stream(spark, feed_dir, files_per_batch=2), table, ckpt))
     _write_feed(spark, rows, feed_dir, dt.date(2024, 4, 15), dt.date(2024, 6, 1))
-    for q in start(source.vacancy_stream(spark, feed_dir, files_per_batch=2), table, ckpt):
-        source.run_until_done(q)
+    source.run_until_done(start(source.vacancy_stream(spark, feed_dir, files_per_batch=2), table, ckpt))
     return table
 
 
 def test_weekly_stream_restart(spark, odd, scratch, feed_rows):
     p = inputs(spark, odd).profession
-    table = _run_in_two_parts(
-        spark, feed_rows, scratch, lambda s, t, c: [weekly.start_weekly_metrics(s, p, t, c)]
-    )
-    got = spark.read.parquet(table)
+    table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: weekly.start_weekly_metrics(s, p, t, c))
+    got = weekly.weekly_table(spark, table)
     want = breakdowns.metrics(classify(weekly.counted_rows(feed_rows), p))
     # weeks still open at the end of the feed are not emitted yet
     want = want.where(F.date_add("dt", 3) <= F.lit(dt.date(2024, 5, 31)))
@@ -55,15 +55,46 @@ def test_weekly_stream_restart(spark, odd, scratch, feed_rows):
 
 
 def test_ingest_stream_restart(spark, scratch, feed_rows):
-    table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: list(ingest.start_ingest(s, t, c)))
-    good = spark.read.parquet(f"{table}/vacancies").select(*feed_rows.columns)
+    table = _run_in_two_parts(spark, feed_rows, scratch, ingest.start_ingest)
+    good = ingest.clean_table(spark, table).select(*feed_rows.columns)
     assert_same_rows(spark_rows(good), spark_rows(quality.good_rows(feed_rows).distinct()))
-    bad = spark.read.parquet(f"{table}/quarantine")
-    assert bad.count() == quality.bad_rows(feed_rows).count()
+    bad = ingest.quarantine_table(spark, table)
+    assert_same_rows(spark_rows(bad), spark_rows(quality.bad_rows(feed_rows)))
+
+
+def _vacancies(spark, rows):
+    """Vacancy rows made up for the test, from (vacancy_id, dt, loaded_at)."""
+    blank = {f.name: None for f in schemas.VACANCIES}
+    made = [blank | {"vacancy_id": i, "dt": day, "loaded_at": at, "skills": ["sql", None]} for i, day, at in rows]
+    return spark.createDataFrame([tuple(r.values()) for r in made], schemas.VACANCIES)
+
+
+def test_ingest_keeps_rows_out_of_order_and_drops_late_copies(spark, scratch):
+    day, noon = dt.date(2024, 3, 4), dt.datetime(2024, 3, 4, 12)
+    loads = [
+        [(1, day, noon + dt.timedelta(days=9)), (1, day, noon + dt.timedelta(days=9))],
+        [(2, day, noon)],  # written nine days before what has been seen
+        [(1, day, noon + dt.timedelta(days=9)), (2, day, noon), (3, day, noon)],
+    ]
+    for i, rows in enumerate(loads):
+        _vacancies(spark, rows).write.parquet(f"{scratch}/feed/{i}")
+        feed = source.vacancy_stream(spark, f"{scratch}/feed")
+        source.run_until_done(ingest.start_ingest(feed, f"{scratch}/table", f"{scratch}/ckpt"))
+    assert sorted(r.vacancy_id for r in ingest.clean_table(spark, f"{scratch}/table").collect()) == [1, 2, 3]
+
+
+def test_replayed_week_is_reported_once(spark, odd, scratch, feed_rows):
+    p = inputs(spark, odd).profession
+    first, second = feed_rows.where("loaded_at < '2024-04-15'"), feed_rows.where("loaded_at >= '2024-04-15'")
+    for batch_id, rows in ((0, first), (1, second), (1, second)):
+        weekly.add_batch(rows, batch_id, p, scratch)
+    got = weekly.weekly_table(spark, scratch)
+    assert got.count() == got.dropDuplicates(["city_id", "profession_id", "dt"]).count() > 0
 
 
 def test_current_stream_restart(spark, scratch, feed_rows):
-    table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: [current.start_current(s, t, c)])
+    table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: current.start_current(s, t, c, compact_every=2))
+    assert warehouse.committed_versions(spark, f"{table}/base")
     got = current.current_table(spark, table)
     want = latest.current_vacancies(feed_rows)
     assert_same_rows([(r.vacancy_id, r.loaded_at) for r in got.collect()], [(r.vacancy_id, r.loaded_at) for r in want.collect()])
@@ -71,7 +102,7 @@ def test_current_stream_restart(spark, scratch, feed_rows):
 
 def test_skill_count_stream_restart(spark, odd, scratch, feed_rows):
     p = inputs(spark, odd).profession
-    table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: [counts.start_skill_counts(s, p, t, c)])
+    table = _run_in_two_parts(spark, feed_rows, scratch, lambda s, t, c: counts.start_skill_counts(s, p, t, c, compact_every=2))
     got = counts.read_counts(spark, table)
     want = counts.skill_mentions(feed_rows, p)
     assert_same_rows(spark_rows(got), spark_rows(want.select("profession_id", "dt", "name", "mentions")))
@@ -81,6 +112,15 @@ def test_skill_count_batch_replay_is_idempotent(spark, odd, scratch):
     """Writing the same micro-batch twice (a replay after a restart) counts it once."""
     p = inputs(spark, odd).profession
     rows = inputs(spark, odd).vacancies.where("dt < date'2024-02-01'")
-    for _ in range(2):
-        counts.skill_mentions(rows, p).write.mode("overwrite").parquet(f"{scratch}/batch_id=0")
+    for compact_every in (1, 1, 2):
+        batches.add_batch(counts.skill_mentions(rows, p), 0, scratch, counts.summed, compact_every)
     assert_same_rows(spark_rows(counts.read_counts(spark, scratch)), spark_rows(counts.skill_mentions(rows, p)))
+
+
+@pytest.mark.parametrize("name", ["ingest_vacancies", "weekly_metrics", "skill_counts", "current_vacancies"])
+def test_stream_over_a_table_matches_reference_sql(spark, name):
+    root = data_dir("sf0.001")
+    want, columns = duckdb_rows(load(f"stream_{name}"), root)
+    got = getattr(streams, f"stream_{name}")(spark, root)
+    assert got.columns == columns
+    assert_same_rows(spark_rows(got), want)
