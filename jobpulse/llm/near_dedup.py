@@ -19,6 +19,9 @@ BANDS, ROWS = 48, 7
 #: Counters that tell frequent shingles from rare ones, whatever the number of texts.
 COUNTERS = 1 << 18
 
+#: How many rarer shingles go along with each, to tell pairs that have met before.
+BEFORE = 8
+
 
 def sketch(items: np.ndarray, bins: int) -> np.ndarray:
     """A MinHash sketch of a non-empty set of 64-bit hashes, with every bin filled.
@@ -87,10 +90,11 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
 
 
 def rarest(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, component, size, place, key): the first shingles of every text in order of rarity.
+    """(id, component, size, place, key, before): the first shingles of every text in order of rarity.
 
     Of two sets that share `percent` of their union, the first common shingle lies
-    within these. Texts are (id, component, text). Counts are kept by hash in a fixed
+    within these. `before` holds the shingles that come just before one, BEFORE at
+    most. Texts are (id, component, text). Counts are kept by hash in a fixed
     number of counters: any order that all sets share is right, and this one is short.
     """
 
@@ -114,10 +118,13 @@ def rarest(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 keys = items[order[: len(items) * (100 - percent) // 100 + 1]].view(np.int64)
                 of = (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(items))
                 columns = [pa.array([value] * len(keys), pa.int64()) for value in of]
-                columns += [pa.array(np.arange(len(keys))), pa.array(keys)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "size", "place", "key"])
+                earlier = np.arange(len(keys))[:, None] - np.arange(1, BEFORE + 1)
+                ends = np.append(0, np.cumsum((earlier >= 0).sum(axis=1))).astype(np.int32)
+                before = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[earlier[earlier >= 0]]))
+                columns += [pa.array(np.arange(len(keys))), pa.array(keys), before]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "size", "place", "key", "before"])
 
-    schema = "id long, component long, size long, place long, key long"
+    schema = "id long, component long, size long, place long, key long, before array<long>"
     return texts.select("id", "component", "text").mapInArrow(first, schema)
 
 
@@ -126,7 +133,8 @@ def still_apart(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     They share one of their rarest shingles, and what follows it in both is long
     enough for the overlap they need. A passage that many texts share brings none of
-    them together unless it makes up nearly all of the shorter one.
+    them together unless it makes up nearly all of the shorter one. A pair that also
+    shares a shingle just before this one has met there, so it isn't made again.
     """
     first = stored(rarest(texts, words, percent), "rarest-shingles")
     parts = first.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -139,8 +147,10 @@ def still_apart(texts: DataFrame, words: int, percent: int) -> DataFrame:
     y = rows.withColumn("side", F.explode(F.expr("if(early, array(1, 2), array(1))"))).alias("y")
     enough = F.expr(f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)")
     same = (F.col("x.key") == F.col("y.key")) & (F.col("x.side") == F.col("y.side"))
+    # a pair outside the largest component would be found from both sides
+    once = F.expr("(y.component = y.largest OR x.id < y.id) AND NOT arrays_overlap(x.before, y.before)")
     return (
-        x.join(y, same & (F.col("x.component") != F.col("y.component")) & enough)
+        x.join(y, same & (F.col("x.component") != F.col("y.component")) & enough & once)
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
