@@ -7,11 +7,12 @@ bounds. Salaries behave multiplicatively (a city or a level raises every
 profession's pay by a similar factor), so the model is a ridge-regularised linear
 regression (Spark ML, fitted on the executors) on the logarithm of the salary,
 over one-hot profession, city, experience and schedule and a binary bag of
-canonical skill names.
+canonical skill names. The names are hashed, so every skill counts and no vocabulary
+has to be gathered.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from jobpulse.functions.skills import canonical_skill
 from jobpulse.operators import latest
 from jobpulse.operators.classify import classify
 
+SKILL_FEATURES = 1 << 16
+
 
 def labelled_rows(vacancies: DataFrame, profession: DataFrame) -> DataFrame:
     """(vacancy_id, profession_id, city, experience, schedule, skill_names, label)."""
@@ -54,7 +57,7 @@ def fit(train: DataFrame, reg_param: float = 0.01, max_iter: int = 200):
         OneHotEncoder(
             inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"
         ),
-        CountVectorizer(inputCol="skill_names", outputCol="skill_vec", minDF=5.0, binary=True),
+        HashingTF(inputCol="skill_names", outputCol="skill_vec", numFeatures=SKILL_FEATURES, binary=True),
         VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["skill_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_label", regParam=reg_param, maxIter=max_iter),
     ]

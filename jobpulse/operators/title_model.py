@@ -22,7 +22,8 @@ from jobpulse.operators.classify import classify, unmatched
 
 # Tokens: runs of letters, digits and the characters that occur in technology names.
 TOKEN_PATTERN = r"[\p{L}\p{N}+#]+"
-FEATURES = 1 << 18
+# Hashed features; the model holds a number for each of them and each profession.
+FEATURES = 1 << 14
 
 
 def labelled_titles(vacancies: DataFrame, profession: DataFrame) -> DataFrame:

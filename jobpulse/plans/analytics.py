@@ -2,7 +2,7 @@
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.dates import as_date, next_monday, week_start
@@ -181,39 +181,51 @@ def unmatched_titles(spark: SparkSession, root: str) -> DataFrame:
 def ambiguous_titles(spark: SparkSession, root: str) -> DataFrame:
     """Normalised titles that match two or more professions."""
     t = inputs(spark, root)
-    matched = (
-        classify(t.vacancies.select("profession"), t.profession)
-        .select("lower_name", "profession_id")
-        .distinct()
+    # far fewer titles than rows: count them first, then match each once
+    titles = with_lower_name(t.vacancies.select("profession")).groupBy("lower_name").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return (
+        classify(titles.select(F.col("lower_name").alias("profession"), "rows"), t.profession)
         .groupBy("lower_name")
-        .agg(F.sort_array(F.collect_list("profession_id")).alias("professions"))
+        .agg(F.sort_array(F.collect_set("profession_id")).alias("professions"), F.max("rows").alias("rows"))
         .where(F.size("professions") >= 2)
+        .select("lower_name", "professions", "rows")
     )
-    counts = with_lower_name(t.vacancies.select("profession")).groupBy("lower_name").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return matched.join(counts, "lower_name").select("lower_name", "professions", "rows")
 
 
 # --- skills ----------------------------------------------------------------------------
 
 
+def _with_total(names: Column) -> Column:
+    """The names and one NULL, which stands for the row itself: counting the exploded
+    elements then gives the rows of each skill and of all in one aggregation."""
+    none = F.array().cast("array<string>")
+    return F.concat(F.coalesce(F.filter(names, lambda x: x.isNotNull()), none), F.array(F.lit(None).cast("string")))
+
+
+def _total(count: str, *keys: str) -> Column:
+    """The count of the NULL name among the rows that share the keys."""
+    return F.max(F.when(F.col("name").isNull(), F.col(count))).over(Window.partitionBy(*keys))
+
+
 def skill_trends_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly mentions per profession and skill, their share of the week's matched
     rows and the previous week's mentions."""
-    c = _classified(spark, root).withColumn("week_start", week_start(F.col("dt")))
-    vac = c.groupBy("profession_id", "week_start").agg(F.count(F.lit(1)).alias("vacancies"))
+    c = _classified(spark, root).select(
+        "profession_id", week_start(F.col("dt")).alias("week_start"), F.explode(_with_total(F.col("skills"))).alias("name")
+    )
     m = (
-        skill_ops.mentions(c, ["profession_id", "week_start"])
-        .where(F.col("name").isNotNull())
+        c.where(F.col("profession_id").isNotNull() & F.col("week_start").isNotNull())
         .groupBy("profession_id", "week_start", "name")
         .agg(F.count(F.lit(1)).alias("mentions"))
+        .withColumn("vacancies", _total("mentions", "profession_id", "week_start"))
+        .where(F.col("name").isNotNull())
     )
     w = Window.partitionBy("profession_id", "name").orderBy("week_start")
     prev = F.when(F.lag("week_start").over(w) == F.date_sub("week_start", 7), F.lag("mentions").over(w))
     return (
         m.withColumn("prev_mentions", prev)
-        .join(vac, ["profession_id", "week_start"])
         .select(
             "profession_id",
             "week_start",
@@ -256,15 +268,16 @@ def top_skills_per_city(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 def skill_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each profession's matched rows that list a skill at least once."""
-    c = _classified(spark, root)
-    vac = c.groupBy("profession_id").agg(F.count(F.lit(1)).alias("vacancies"))
-    names = F.array_distinct(F.filter("skills", lambda x: x.isNotNull()))
+    names = _with_total(F.array_distinct("skills"))
     with_skill = (
-        c.select("profession_id", F.explode(names).alias("name"))
+        _classified(spark, root)
+        .select("profession_id", F.explode(names).alias("name"))
+        .where(F.col("profession_id").isNotNull())
         .groupBy("profession_id", "name")
         .agg(F.count(F.lit(1)).alias("with_skill"))
+        .withColumn("vacancies", _total("with_skill", "profession_id"))
     )
-    return with_skill.join(vac, "profession_id").select(
+    return with_skill.where(F.col("name").isNotNull()).select(
         "profession_id",
         "name",
         "with_skill",
