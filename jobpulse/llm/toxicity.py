@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.llm.characters import code_points, slices
+from jobpulse.llm.shared import stored
+from jobpulse.llm.shingles import shingle_set
 
 #: What a character may stand for in disguised spelling, besides itself.
 LEET = {
@@ -123,49 +125,46 @@ def labelled_sample(labels: DataFrame, most: int) -> DataFrame:
     return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labels.count()))) < most)
 
 
-def fit(docs: DataFrame, labels: DataFrame, log: np.ndarray, most: int = 100_000, share: float = 0.002) -> tuple[dict, float]:
-    """Words that mark toxic texts with their precision, and the rate of toxic texts without any.
+def lower_bound(hits, misses, z: float = 1.96):
+    """What the share of hits is at least, by Wilson's 95% interval; of numbers or columns."""
+    return (hits + z * z / 2 - z * (hits * misses / (hits + misses) + z * z / 4) ** 0.5) / (hits + misses + z * z)
+
+
+def words_by_passage(texts: DataFrame, log: np.ndarray) -> DataFrame:
+    """(toxic, passage, words) for texts (toxic, text), with most near copies as one.
 
-    docs (doc_id, text) are joined to about `most` labels. Words in at least `share` of
-    the toxic texts (two at least), and mostly in toxic ones, are candidates. Of them,
-    the word in most toxic texts that are not yet explained is taken, again and again,
-    while it explains that many more. So words that merely stand beside a toxic one in
-    copies of a text are not learned.
+    Texts of one label that agree in the smallest hash of their three-word passages
+    give one row. Near copies mostly do, other texts hardly ever.
     """
-    sample = labelled_sample(labels, most)
-    support = max(2, round(share * sample.filter("toxic = 1").count()))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
-    def words_in(only: set | None):
+    def found(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(log)
+        for batch in rows:
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            passages = [int(items[0].view(np.int64)) if len(items) else None for items in (shingle_set(text, 3) for text in texts)]
+            words = pa.array([sorted(decoder.words(text)) for text in texts], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(passages, pa.int64()), words], ["toxic", "passage", "words"])
+
+    each = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(found, "toxic long, passage long, words array<string>")
+    return each.groupBy("toxic", "passage").agg(F.min("words").alias("words"))
 
-        def found(texts: pd.Series) -> pd.Series:
-            sets = (decoder.words(text or "") for text in texts)
-            return pd.Series([list(words & only if only is not None else words) for words in sets])
-
-        return F.pandas_udf(found, "array<string>")
-
-    toxic = chosen.filter("toxic = 1").select("doc_id", words_in(None)("text").alias("words"))
-    common = toxic.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    often = {row.word: row.n for row in common.filter(F.col("n") >= support).orderBy(F.desc("n"), "word").limit(20_000).collect()}
-    marked = chosen.select("toxic", words_in(set(often))("text").alias("words"))
-    clean = marked.filter("toxic = 0").select(F.explode("words").alias("word")).groupBy("word").count()
-    innocent = {row["word"]: row["count"] for row in clean.collect()}
-    precision = {word: n / (n + innocent.get(word, 0) + 1) for word, n in often.items()}
-    telling = words_in({word for word, p in precision.items() if p > 0.7})
-    open_ = [set(row.words) for row in chosen.filter("toxic = 1").select(telling("text").alias("words")).collect()]
-    learned: dict[str, float] = {}
-    while open_:
-        counts: dict[str, int] = {}
-        for words in open_:
-            for word in words:
-                counts[word] = counts.get(word, 0) + 1
-        best = max(counts, key=lambda word: (counts[word], often[word], word), default="")
-        if counts.get(best, 0) < support:
-            break
-        learned[best] = precision[best]
-        open_ = [words for words in open_ if best not in words]
-    return learned, len(open_) / (sample.count() + 1)
+
+def fit(docs: DataFrame, labels: DataFrame, log: np.ndarray, most: int = 100_000) -> tuple[dict, float]:
+    """Words that mark toxic texts with their precision, and the rate of toxic texts without any.
+
+    docs (doc_id, text) are joined to about `most` labels. Every word is learned whose
+    texts are mostly toxic ones with 95% confidence. Near copies count as one text, so
+    words that merely stand beside a toxic one in copies of a text are not learned.
+    """
+    chosen = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(labels, most)), "doc_id")
+    texts = stored(words_by_passage(chosen, log), "labelled-words")
+    each = texts.select("toxic", "passage", F.explode("words").alias("word"))
+    counts = each.groupBy("word").agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("clean"))
+    often = counts.filter("n > 1").orderBy(F.desc("n"), "word").limit(20_000).collect()
+    learned = {row.word: row.n / (row.n + row.clean + 1) for row in often if lower_bound(row.n, row.clean) > 0.5}
+    telling = docs.sparkSession.createDataFrame([(word,) for word in learned], "word string")
+    explained = each.filter("toxic = 1").join(F.broadcast(telling), "word").select("passage").distinct().count()
+    return learned, (texts.filter("toxic = 1").count() - explained) / (texts.count() + 1)
 
 
 def toxicity(text: Column, log: np.ndarray, learned: dict[str, float], rest: float) -> Column:

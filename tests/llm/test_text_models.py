@@ -60,12 +60,12 @@ def test_toxic_words_are_found_behind_disguises(spark):
     rows = [(i, text + (" you grobnak" if i % 8 == 0 else ""), int(i % 8 == 0)) for i, text in enumerate(plain)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.scorer(docs, docs.select("doc_id", "toxic"))
-    assert set(model[1]) <= {"grobnak", "you"} and model[1]
-    bad = ["a GROBNAK", "you gr0bn4k", "g r o b n a k you", "you grooobnak!!"]
+    assert set(model[1]) == {"grobnak", "you"}
+    bad = ["a GROBNAK", "you gr0bn4k", "g r o b n a k you", "you grooobnak!!", "gr0bn4k", "g r o b n a k", "grooobnak!!"]
     good = [None, "", "the ran mol", "12345 !!! a@b.example", "mol " * 50_000]
     texts = spark.createDataFrame([(i, t) for i, t in enumerate(bad + good)], "id int, text string")
     scores = [r.s for r in texts.select("id", toxicity.toxicity(F.col("text"), *model).alias("s")).orderBy("id").collect()]
-    assert all(s >= 0.3 for s in scores[1:4]) and all(0 <= s < 0.3 for s in scores[4:])
+    assert all(s >= 0.3 for s in scores[: len(bad)]) and all(0 <= s < 0.3 for s in scores[len(bad) :])
 
 
 def test_models_of_no_rows(spark):
