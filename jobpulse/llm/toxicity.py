@@ -19,7 +19,7 @@ LEET = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¥": "y",
 }
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]{1,2}){2,}[^\W_](?![^\W_])")
-REPEATED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1")
 WORDS = re.compile(r"[^\W\d_]+")
 EDGES = ".,;:?'\"`()[]{}<>*#%&_-~=/\\^…“”‘’«»¡¿"
 
@@ -30,6 +30,10 @@ SYMBOLS = 28
 #: leaving everything out would win.
 CHANGED, DROPPED, LOST, EARNED = -1.0, -0.5, -4.0, 4.0
 
+#: In spaced letters a word may end where one does in at least 1% of all cases, and has
+#: at most so many letters.
+ENDS, LONGEST = np.log(0.01), 50
+
 
 def symbols() -> np.ndarray:
     """The symbol of each code point."""
@@ -99,6 +103,20 @@ class Decoder:
             out.append(c)
         return "".join(reversed(out))
 
+    def split(self, letters: str) -> set[str]:
+        """The words that letters without gaps may hold, and all of them as one."""
+        s = [0, *(ord(c) - 96 if "a" <= c <= "z" else SYMBOLS - 1 for c in letters)]
+        ends = [0]
+        for i in range(1, len(letters)):
+            alone = ends[-1] == i - 1 and self.log[0][s[i]][0] > ENDS
+            if alone or self.log[s[i - 1]][s[i]][0] > ENDS:
+                ends.append(i)
+        ends.append(len(letters))
+        found = {letters}
+        for i, start in enumerate(ends):
+            found.update(letters[start:end] for end in ends[i + 1 : i + 1 + LONGEST] if end - start <= LONGEST)
+        return found
+
     def words(self, text: str) -> set[str]:
         """The distinct words of a text in lower case, disguised ones restored."""
         found = set()
@@ -115,7 +133,7 @@ class Decoder:
                         self.known[word] = self.restore(word)
                     found.add(self.known[word])
         for match in SPACED.finditer(text):
-            found.add(self.restore(match[0]))
+            found.update(self.split(self.restore(match[0])))
         return found
 
 

@@ -62,6 +62,7 @@ def test_toxic_words_are_found_behind_disguises(spark):
     model = toxicity.scorer(docs, docs.select("doc_id", "toxic"))
     assert set(model[1]) == {"grobnak", "you"}
     bad = ["a GROBNAK", "you gr0bn4k", "g r o b n a k you", "you grooobnak!!", "gr0bn4k", "g r o b n a k", "grooobnak!!"]
+    bad += ["groobnak", "ggrobnakk", "r a n g r o b n a k", "g r o b n a k t h e m o l"]
     good = [None, "", "the ran mol", "12345 !!! a@b.example", "mol " * 50_000]
     texts = spark.createDataFrame([(i, t) for i, t in enumerate(bad + good)], "id int, text string")
     scores = [r.s for r in texts.select("id", toxicity.toxicity(F.col("text"), *model).alias("s")).orderBy("id").collect()]
