@@ -143,8 +143,8 @@ def labelled_sample(labels: DataFrame, most: int) -> DataFrame:
     return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labels.count()))) < most)
 
 
-def lower_bound(hits, misses, z: float = 1.96):
-    """What the share of hits is at least, by Wilson's 95% interval; of numbers or columns."""
+def lower_bound(hits: Column, misses: Column, z: float = 1.96) -> Column:
+    """What the share of hits is at least, by Wilson's 95% interval."""
     return (hits + z * z / 2 - z * (hits * misses / (hits + misses) + z * z / 4) ** 0.5) / (hits + misses + z * z)
 
 
@@ -178,8 +178,8 @@ def fit(docs: DataFrame, labels: DataFrame, log: np.ndarray, most: int = 100_000
     texts = stored(words_by_passage(chosen, log), "labelled-words")
     each = texts.select("toxic", "passage", F.explode("words").alias("word"))
     counts = each.groupBy("word").agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("clean"))
-    often = counts.filter("n > 1").orderBy(F.desc("n"), "word").limit(20_000).collect()
-    learned = {row.word: row.n / (row.n + row.clean + 1) for row in often if lower_bound(row.n, row.clean) > 0.5}
+    marking = counts.filter(lower_bound(F.col("n"), F.col("clean")) > 0.5).collect()
+    learned = {row.word: row.n / (row.n + row.clean + 1) for row in marking}
     telling = docs.sparkSession.createDataFrame([(word,) for word in learned], "word string")
     explained = each.filter("toxic = 1").join(F.broadcast(telling), "word").select("passage").distinct().count()
     return learned, (texts.filter("toxic = 1").count() - explained) / (texts.count() + 1)

@@ -1,5 +1,6 @@
 """Pseudonyms keep formats and links; language and toxicity models find what they were taught."""
 
+import itertools
 import random
 import re
 
@@ -69,6 +70,16 @@ def test_toxic_words_are_found_behind_disguises(spark):
     assert all(s >= 0.3 for s in scores[: len(bad)]) and all(0 <= s < 0.3 for s in scores[len(bad) :])
 
 
+def test_rare_toxic_words_are_learned_beside_many_common_ones(spark):
+    # an invented insult stands for real ones
+    common = ["".join(w) for w in itertools.product("bdfgklmnprstvz", "aeiou", "bdfgklmnprstvz", "aeiou", "klmn")][:20_100]
+    common += [w + "s" for w in common][: 20_100 - len(common)]
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.sample(common, len(common)) + ["grobnak"] * (i < 5)), int(i < 6)) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(toxicity.scorer(docs, docs.select("doc_id", "toxic"))[1]) == {"grobnak"}
+
+
 def test_models_of_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     one = spark.createDataFrame([("text",)], "text string")
