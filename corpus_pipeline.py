@@ -16,33 +16,40 @@ from jobpulse.llm import byte_bpe, exact_dedup, mixing, near_dedup, toxicity
 from jobpulse.llm.shared import stored, table
 
 
-def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of docs that decisions (doc_id, kept) keep."""
-    chosen = decisions.filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of docs whose row_key is in chosen."""
+    return docs.join(chosen.select("row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that score below 0.3 for toxicity, learned from the table `labels`."""
+    """Documents that score below 0.3 for toxicity, learned from the table `labels`.
+
+    Each gets a row_key, as several rows may have one doc_id or none.
+    """
     model = toxicity.scorer(docs, table(spark, root, "labels"))
-    return docs.filter(toxicity.toxicity(docs["text"], *model) < 0.3)
+    clean = docs.filter(toxicity.toxicity(docs["text"], *model) < 0.3)
+    return clean.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text."""
-    return keep(docs, exact_dedup.exact_duplicates(docs))
+    """One document of each text, that with the largest doc_id."""
+    decided = exact_dedup.exact_duplicates(docs.select(F.struct("doc_id", "row_key").alias("doc_id"), "text"))
+    return keep(docs, decided.filter("kept").select("doc_id.row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group linked by 80% of their five-word shingles."""
-    return keep(docs, near_dedup.near_duplicates(docs))
+    """One document of each group linked by 80% of their five-word shingles, that with the smallest doc_id."""
+    groups = near_dedup.near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"))
+    placed = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(docs.select("row_key", "doc_id"), "row_key")
+    first = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return keep(docs, first.select("first.row_key"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often as the mix takes them."""
-    taken = mixing.mix(docs).filter("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    each = taken.select("taken_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(each, docs["doc_id"].eqNullSafe(each["taken_id"])).select(*[docs[c] for c in docs.columns])
+    """The documents as often as the mix takes them, without their row_key."""
+    taken = mixing.mix(docs.select(F.struct("doc_id", "row_key").alias("doc_id"), "source", "text")).filter("copies > 0")
+    each = taken.select("doc_id.row_key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.join(each, "row_key").select(*[c for c in docs.columns if c != "row_key"])
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
