@@ -103,7 +103,9 @@ def merge_batches_job(
     writes a new version of the table and then records its days in a log, which is
     the commit. The log also keeps the latest loaded_at merged of each day: the next
     run merges the rows after it, be they of a new day or of one merged before, and
-    none twice. A version written without its log entry is rewritten. `max_jobs` stops
+    none twice. So the rows of a day must arrive in loaded_at order: one that comes
+    after a run with the same or an earlier loaded_at than that day's latest is not
+    merged. A version written without its log entry is rewritten. `max_jobs` stops
     early, as a stop would. Returns the current table.
     """
     log_path, state_root = f"{state_dir}/_merged_days", f"{state_dir}/state"
