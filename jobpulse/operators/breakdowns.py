@@ -60,11 +60,12 @@ def _finish(grouped: DataFrame, columns: list) -> DataFrame:
     )
 
 
-def metrics(classified: DataFrame) -> DataFrame:
+def metrics(classified: DataFrame, **extra: Column) -> DataFrame:
     """The 18-column metrics report of classified rows that carry a `period`.
 
     One row per (city_id, profession_id, dt = period), kept when the city is not
-    NULL and the group holds at least one home-currency row.
+    NULL and the group holds at least one home-currency row. `extra` names further
+    aggregates of the group, returned after the report's own columns.
     """
     aggs = (
         total_aggs()
@@ -72,6 +73,7 @@ def metrics(classified: DataFrame) -> DataFrame:
         + experience_salary_aggs()
         + schedule_count_aggs()
         + [F.max(is_home_currency()).alias("_has_home")]
+        + [column.alias(name) for name, column in extra.items()]
     )
     grouped = (
         classified.where(F.col("city_id").isNotNull())
@@ -79,7 +81,7 @@ def metrics(classified: DataFrame) -> DataFrame:
         .agg(*aggs)
         .where(F.col("_has_home"))
     )
-    return _finish(grouped, METRICS_COLUMNS)
+    return _finish(grouped, [*METRICS_COLUMNS, *extra])
 
 
 def vacancy_totals(classified: DataFrame) -> DataFrame:

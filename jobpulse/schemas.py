@@ -50,11 +50,17 @@ CURRENCY_RATES = T.StructType(
     ]
 )
 
+EMPLOYERS = T.StructType([T.StructField("employer_id", T.LongType()), T.StructField("employer_name", T.StringType())])
+
+VACANCY_EMPLOYERS = T.StructType([T.StructField("vacancy_id", T.LongType()), T.StructField("employer_id", T.LongType())])
+
 TABLES = {
     "vacancies": VACANCIES,
     "profession": PROFESSION,
     "areas": AREAS,
     "currency_rates": CURRENCY_RATES,
+    "employers": EMPLOYERS,
+    "vacancy_employers": VACANCY_EMPLOYERS,
 }
 
 VACANCY_COLUMNS = [f.name for f in VACANCIES.fields]

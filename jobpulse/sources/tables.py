@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The four input tables of one data folder, read lazily."""
+    """The input tables of one data folder, read lazily."""
 
     spark: SparkSession
     root: str
@@ -35,6 +35,14 @@ class Inputs:
     def currency_rates(self) -> DataFrame:
         return read_table(self.spark, self.root, "currency_rates")
 
+    @property
+    def employers(self) -> DataFrame:
+        return read_table(self.spark, self.root, "employers")
+
+    @property
+    def vacancy_employers(self) -> DataFrame:
+        return read_table(self.spark, self.root, "vacancy_employers")
+
 
 def inputs(spark: SparkSession, root: str) -> Inputs:
     return Inputs(spark, root)

@@ -44,17 +44,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, path: str) -> list:
-    """Version numbers of the `v=<n>` folders under `path` whose write committed."""
+def committed_versions(spark: SparkSession, path: str, name: str = "v") -> list:
+    """Numbers of the `<name>=<n>` folders under `path` whose write committed."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        key, _, number = status.getPath().getName().partition("=")
+        if status.isDirectory() and key == name and number.isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(int(number))
     return out
 
 

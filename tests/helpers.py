@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("vacancies", "profession", "areas", "currency_rates", "documents")
+TABLES = ("vacancies", "profession", "areas", "currency_rates", "employers", "vacancy_employers", "documents")
 
 
 def data_dir(sf: str) -> str:
