@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from jobpulse.llm import (
     byte_bpe,
     exact_dedup,
+    fill_in_middle,
     language_id,
     mixing,
     near_dedup,
+    passage_quality,
     pseudonyms,
     token_counts,
     topk_search,
@@ -19,9 +21,9 @@ from jobpulse.llm.shared import table
 from jobpulse.session import run_folder
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept from training: a quarter of all, by checksum of the id."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
+    """Whether a document is kept from training: one of `parts` parts of all, by checksum of the id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +93,21 @@ def toxic_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> D
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
     )
+
+
+def rearranged_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents rearranged to fill their middle, as digests of the result and of the text restored from it."""
+    cut = fill_in_middle.rearrange(table(spark, root, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    lengths = "doc_id", "n", "form", "prefix_chars", "middle_chars"
+    return cut.select(*lengths, F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    docs, kept = table(spark, root, "documents"), held_out(F.col("doc_id"), parts=5, part=0)
+    model = passage_quality.fit(docs, table(spark, root, "labels").filter(~kept))
+    score = passage_quality.quality(F.col("text"), model)
+    return docs.select("doc_id", kept.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )

@@ -4,9 +4,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from jobpulse.llm import language_id, pseudonyms, toxicity
+from jobpulse.llm import language_id, passage_quality, pseudonyms, toxicity
 
 
 def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
@@ -86,3 +87,57 @@ def test_models_of_no_rows(spark):
     model = language_id.fit(none)
     assert one.select(language_id.identify(F.col("text"), model)["lang"]).first()[0] == "und"
     assert one.select(toxicity.toxicity(F.col("text"), *toxicity.scorer(none, none))).first()[0] == 0
+
+
+def test_quality_of_held_out_texts(spark):
+    """Good texts and four kinds of junk, all made up; junk may fill only the end of a long text."""
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(2, 9))) for _ in range(500)]
+
+    def prose(n):
+        return " ".join(" ".join(draw.choices(words, k=8)).capitalize() + "." for _ in range(n))
+
+    junk = [
+        lambda: " | ".join(draw.choices(words, k=150)),
+        lambda: " ".join(w.upper() + "!!" for w in draw.choices(words, k=150)),
+        lambda: " ".join(w + "$$$" for w in draw.choices(words, k=150)),
+        lambda: (draw.choice(words) + " ") * 200,
+    ]
+    rows = [(i, prose(draw.randint(3, 80)), 1) for i in range(160)]
+    rows += [(160 + i, prose(draw.choice([0, 40])) + " " + junk[i % 4](), 0) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    test = docs.filter("doc_id % 4 = 0 OR doc_id % 20 IN (1, 3)")
+    model = passage_quality.fit(docs.drop("quality"), docs.join(test, "doc_id", "left_anti").select("doc_id", "quality"))
+    found = test.select("quality", passage_quality.quality(F.col("text"), model).alias("score")).collect()
+    assert sum((row.score >= 0.5) == row.quality for row in found) >= 0.95 * len(found)
+    odd = spark.createDataFrame([(None,), ("",), ("é" * 20_000,), ("\n",)], "text string")
+    scores = [row[0] for row in odd.select(passage_quality.quality(F.col("text"), model)).collect()]
+    assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
+
+
+def test_quality_without_labels_or_texts(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    model = passage_quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert [row[0] for row in docs.select(passage_quality.quality(F.col("text"), model)).collect()] == [0.5]
+    assert docs.limit(0).select(passage_quality.quality(F.col("text"), model)).count() == 0
+
+
+def test_quality_gradients_are_those_of_the_loss():
+    random_numbers = np.random.default_rng(0)
+    features = random_numbers.random((7, passage_quality.FEATURES)).astype(np.float64)
+    sizes, labels = np.array([3, 1, 3]), np.array([0.0, 1.0, 1.0])
+    model = passage_quality.Model.new(hidden=5, attention=3)
+
+    def loss():
+        score = model.forward(features, sizes)["score"]
+        return -np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score))
+
+    for weights, gradient in zip(model.weights(), model.gradients(features, sizes, labels)):
+        place = tuple(random_numbers.integers(0, n) for n in weights.shape)
+        before, step = weights[place], 1e-5
+        weights[place] = before + step
+        more = loss()
+        weights[place] = before - step
+        less = loss()
+        weights[place] = before
+        assert abs((more - less) / (2 * step) - gradient[place]) < 1e-6
