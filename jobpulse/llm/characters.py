@@ -1,5 +1,6 @@
 """Texts as numpy arrays of code points, for operators that score characters."""
 
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -15,6 +16,12 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
+@cache
+def marks() -> np.ndarray:
+    """Whether each code point is a mark that belongs to the letter before it, such as a vowel sign."""
+    return np.fromiter((unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)), bool, 0x110000)
+
+
 def slices(texts: list[str], most: int) -> list[tuple[int, int]]:
     """Ranges of neighbouring texts that hold about `most` characters together, or one text."""
     ranges, start, size = [], 0, 0

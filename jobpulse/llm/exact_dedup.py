@@ -6,6 +6,8 @@ from pyspark.sql import Window
 
 from jobpulse.llm.shared import stored
 
+SUMMARIES = 128
+
 #: What exact_duplicates returns for a table `documents`, in DuckDB's dialect.
 REFERENCE_SQL = """
 SELECT doc_id,
@@ -23,9 +25,10 @@ def exact_duplicates(
 ) -> DataFrame:
     """For every row of docs, the row that stays among those with the same text.
 
-    Only SHA-256 digests are compared and moved, never texts. A Misra-Gries summary
-    (approx_top_k, which keeps `tracked` counters per task) names up to `frequent`
-    digests that may hold many rows. They are counted exactly; those that occur
+    Only SHA-256 digests are compared and moved, never texts. Misra-Gries summaries
+    (approx_top_k, which keeps `tracked` counters per task) name up to `frequent`
+    digests that may hold many rows. They are merged in SUMMARIES groups first, so that
+    no task has to merge those of all others. They are counted exactly; those that occur
     more than once are broadcast (at most `frequent` rows), so their rows are
     decided where they lie. The rows of all other digests are shuffled.
 
@@ -39,9 +42,12 @@ def exact_duplicates(
         ),
         "digests",
     )
-    named = digests.agg(F.expr(f"approx_top_k(hex(digest), {int(frequent)}, {int(tracked)})").alias("top")).select(
-        F.explode("top.item").alias("item")
+    summaries = digests.groupBy((F.spark_partition_id() % SUMMARIES).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(hex(digest), {int(tracked)})").alias("summary")
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {int(tracked)}), {int(frequent)})")
+    # grouped, as the sketches of no rows can't be merged
+    named = summaries.groupBy(F.lit("all")).agg(top.alias("top")).select(F.explode("top.item").alias("item"))
     winners = (
         digests.join(F.broadcast(named.select(F.unhex("item").alias("digest"))), "digest")
         .groupBy("digest")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.characters import code_points, letters, slices
+from jobpulse.llm.characters import code_points, letters, marks, slices
 
 #: First and last code point of the scripts that narrow the candidates of a word.
 SCRIPTS = {
@@ -43,7 +43,7 @@ def script_numbers() -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of several texts: runs of letters."""
+    """The words of several texts: runs of letters of one script, with their marks."""
 
     text: np.ndarray  # the text each word is in
     first: np.ndarray  # where it starts in that text
@@ -57,7 +57,11 @@ def words_of(texts: list[str], numbers: np.ndarray) -> Words:
     """Words with their trigrams of letters, the word's edges included, hashed to FEATURES."""
     sizes = np.array([len(t) + 2 for t in texts])
     codes = np.concatenate([np.zeros(2, np.uint32), code_points("\0\0".join(texts)), np.zeros(2, np.uint32)])
-    is_letter = letters()[codes]
+    is_mark = marks()[codes]
+    # a mark counts as a letter if it follows one
+    is_letter = letters()[np.where(is_mark, codes[np.maximum.accumulate(np.where(is_mark, 0, np.arange(len(codes))))], codes)]
+    script = numbers[codes]
+    turns = is_letter[1:] & is_letter[:-1] & (script[1:] != script[:-1]) & (script[1:] > 0) & (script[:-1] > 0)
     small = np.where(is_letter, codes, 0)
     lower = (small >= 65) & (small <= 90) | (small >= 0xC0) & (small <= 0xDE) | (small >= 0x410) & (small <= 0x42F)
     small = small + np.uint32(32) * lower
@@ -65,12 +69,12 @@ def words_of(texts: list[str], numbers: np.ndarray) -> Words:
     a, b, c = (small[within - k] for k in (2, 1, 0))
     mixed = (np.where(b > 0, a, 0) * np.uint32(0x9E3779B1)) ^ (b * np.uint32(0x85EBCA77)) ^ (c * np.uint32(0xC2B2AE3D))
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    begins = np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
-    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    begins = np.flatnonzero(is_letter[1:] & ~is_letter[:-1] | turns) + 1
+    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] | turns) + 1
     edges = np.concatenate([[2], 2 + np.cumsum(sizes)])
     text = np.searchsorted(edges, begins, side="right") - 1
     return Words(
-        text, begins - edges[text], ends - begins, numbers[codes[begins]], mixed >> np.uint32(16), np.searchsorted(within, begins)
+        text, begins - edges[text], ends - begins, script[begins], mixed >> np.uint32(16), np.searchsorted(within, begins)
     )
 
 

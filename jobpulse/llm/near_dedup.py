@@ -156,6 +156,17 @@ def still_apart(texts: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def by_row(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """near_duplicates() for documents whose ids repeat or are null: rows are compared, then named."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"), "keyed-texts")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), words, percent)
+    named = groups.select(F.col("doc_id").alias("row"), "n_shingles", "component_id").join(rows.select("row", "doc_id"), "row")
+    least = named.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return named.join(least, "component_id").select(
+        "doc_id", "n_shingles", F.col("least").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("least")).alias("kept")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
@@ -170,8 +181,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs needs doc_id and text. Returns doc_id, n_shingles, component_id (the smallest
     id that links lead to, its own included) and kept (doc_id = component_id), one row
     per input row. A text that is null or without words has no shingles and no links.
-    Rows that repeat an id are marked alike.
+    Rows that share an id or have none are compared one by one; rows of one component
+    and id are marked alike.
     """
+    if not docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return by_row(docs, words, percent)
     sketches = stored(sketched(docs, words), "sketches")
     classes = stored(
         sketches.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")), "classes"

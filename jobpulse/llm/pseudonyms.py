@@ -106,8 +106,12 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """The digits after a country code, or all, become others."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The digits become others, but for the first one of an international number.
+
+    Where a country code ends can't be told without separators, so its first digit alone
+    is kept: a number has one pseudonym, however it is written.
+    """
+    code = F.regexp_extract(value, r"^\+\d", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, in_format(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
 
@@ -147,15 +151,29 @@ def social(value: Column, key: str) -> Column:
 def date(value: Column, key: str) -> Column:
     """A date from 1900 to 2099 becomes another, written alike.
 
-    Dates with slashes are read month first, or day first where that fails.
+    Dates with slashes are read month first, or day first where that fails, which it does
+    after the 12th. Such a date is moved on until it falls after the 12th again, or its
+    pseudonym could be read as that of a date written month first.
     """
     day = F.coalesce(*[F.try_to_date(value, f) for f in ("yyyy-MM-dd", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy")])
 
-    def moved(d: Column) -> Column:
-        n = F.date_diff(d, F.lit(FIRST_DAY).cast("date"))
-        highs, lows = DAYS
+    highs, lows = DAYS
+    first = F.lit(FIRST_DAY).cast("date")
+    day_first = value.contains("/") & F.try_to_date(value, "M/d/yyyy").isNull()
+
+    def permuted(n: Column) -> Column:
         pair = feistel(F.floor(n / lows), n % lows, F.lit(highs), F.lit(lows), key, "date")
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["high"] * lows + pair["low"]).cast("int"))
+        return bind(pair, lambda p: (p["high"] * lows + p["low"]).cast("int"))
+
+    def moved(d: Column) -> Column:
+        n = F.date_diff(d, first)
+        # three days in five are after the 12th, so nobody needs all the steps
+        place = F.aggregate(
+            F.sequence(F.lit(1), F.when(day_first, 60).otherwise(1)),
+            n,
+            lambda m, i: F.when((i > 1) & (F.dayofmonth(F.date_add(first, m)) > 12), m).otherwise(permuted(m)),
+        )
+        new = F.date_add(first, place)
 
         def written(x: Column) -> Column:
             wide = F.length(value) == 10

@@ -1,5 +1,8 @@
 """The corpus operators applied to the tables of a folder: each takes (spark, root)."""
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +51,14 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk_search.search(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
-def private_values(spark: SparkSession, root: str, key: str = "rotate-me") -> DataFrame:
-    """All documents with pseudonyms in place of personal numbers, dates and addresses."""
+def private_values(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms in place of personal numbers, dates and addresses.
+
+    Whoever has the key can undo them. It comes from the environment variable PSEUDONYM_KEY;
+    without it each run draws a key of its own, so that pseudonyms link values within that
+    run only. The key is part of the query's plan: keep event logs as safe as the key.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     return pseudonyms.pseudonymise(table(spark, root, "documents"), key)
 
 

@@ -29,7 +29,10 @@ def word_hashes(text: str) -> np.ndarray:
         return np.empty(0, np.uint64)
     at = np.arange(len(data))
     inside = at - np.maximum.accumulate(np.where(begins, at, 0))
-    return mix(np.add.reduceat(_VALUE[data] * _POWER[inside % len(_POWER)], starts))
+    weight = _POWER[inside % len(_POWER)]
+    if (long := inside >= len(_POWER)).any():
+        weight[long] *= _POWER[-1] ** (inside[long] // len(_POWER)).astype(np.uint64)
+    return mix(np.add.reduceat(_VALUE[data] * weight, starts))
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:

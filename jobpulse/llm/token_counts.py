@@ -79,8 +79,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     """The number of tokens of every whole text, encoding only texts the cache lacks.
 
     The cache is a folder of Parquet files with the counts by SHA-256 of the text and
-    of the tokenizer's file. The digests of docs are joined to it; of each missing
-    digest one document is encoded, and the new counts are appended. A run that fails
+    of the tokenizer's file. Of each text that it lacks one copy is encoded, and the new
+    counts are appended. Texts that hold more than a thousandth of all rows, a thousand at
+    most, get their counts by broadcast, so that no task has to take all rows of one. A run that fails
     half-way appends nothing, and a count that two runs append is the same in both.
 
     docs needs doc_id and text. Returns doc_id, n_bytes, n_tokens and over_limit
@@ -98,9 +99,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
         known = spark.read.schema(CACHE_SCHEMA).parquet(cache).filter(F.col("tokenizer") == version)
         return known.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
-    missing = digests.groupBy("content").agg(F.min("doc_id").alias("of"))
+    texts = docs.select(content.alias("content"), text.alias("text"))
     if exists(spark, cache):
-        missing = missing.join(counts(), "content", "left_anti")
+        texts = texts.join(counts(), "content", "left_anti")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = counter(tokenizer)
@@ -108,16 +109,17 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
             n = pa.array([own.count(text.as_py()) for text in batch.column(1)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), n], ["content", "n_tokens"])
 
-    texts = docs.select("doc_id", text.alias("text"))
     (
-        texts.join(missing, F.col("doc_id").eqNullSafe(F.col("of")))
-        .filter(F.unhex(F.sha2("text", 256)) == F.col("content"))
-        .select("content", "text")
+        texts.groupBy("content")
+        .agg(F.first("text").alias("text"))
         .mapInArrow(batches, "content binary, n_tokens long")
         .select("content", F.lit(version).alias("tokenizer"), "n_tokens")
         .write.mode("append")
         .parquet(cache)
     )
-    return digests.join(counts(), "content").select(
+    often = digests.groupBy("content").count().filter(F.col("count") * 1000 > digests.count())
+    frequent = stored(counts().join(F.broadcast(often.select("content")), "content"), "frequent-counts")
+    rest = digests.join(F.broadcast(frequent.select("content")), "content", "left_anti").join(counts(), "content")
+    return digests.join(F.broadcast(frequent), "content").unionByName(rest).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )

@@ -45,7 +45,7 @@ def train(pages: DataFrame, samples: int = 500, size: int = 32_768) -> bytes:
         return b""
 
 
-def record(page_id: int, url: str | None, html: str | None, first: int | None, digest: str, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, html: str | None, first: int | None, digest: str, date: str) -> bytes:
     """The WARC record of one page: a response, or a revisit of the page `first`."""
     payload = (html or "").encode("utf-8", "replace")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -53,7 +53,7 @@ def record(page_id: int, url: str | None, html: str | None, first: int | None, d
     address = (url or f"urn:page:{page_id}").replace("\r", "%0D").replace("\n", "%0A")
     fields = {
         "WARC-Type": "response" if first is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": address,
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -87,7 +87,7 @@ def parse(data: bytes) -> dict:
         raise DamagedArchive(f"the payload of {fields.get('warc-record-id')} is not what its header says")
     number = {name: fields[name].strip("<>").rpartition(":")[2] for name in ("warc-record-id", "warc-refers-to") if name in fields}
     return {
-        "page_id": int(number["warc-record-id"]),
+        "page_id": int(number["warc-record-id"]) if number["warc-record-id"] else None,
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": int(number["warc-refers-to"]) if kind == "revisit" else None,

@@ -105,3 +105,19 @@ def test_mix_keeps_near_its_targets_and_bounds(spark):
 
 def test_mix_of_no_rows(spark):
     assert mix(frame(spark, [])).count() == 0
+
+
+def test_long_words_differ_however_they_are_put_together(spark):
+    texts = ["a" * 4096 + "b" * 4096, "b" * 4096 + "a" * 4096, "a" * 9000, "a" * 9000]
+    got = near_duplicates(frame(spark, [(i, text, None) for i, text in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 2}
+
+
+def test_near_copies_among_rows_that_share_an_id(spark):
+    rows = [(1, varied(100), None), (1, varied(100, 0), None), (1, "unlike the others in any way", None)]
+    rows += [(2, varied(100, 99), None), (3, varied(100, *range(100)), None), (None, varied(100, *range(99)), None), (None, None, None)]
+    got = near_duplicates(frame(spark, rows)).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in got) == [
+        ("1", "1", True), ("1", "1", True), ("1", "1", True), ("2", "1", False),
+        ("3", "3", True), ("None", "3", False), ("None", "None", True),
+    ]

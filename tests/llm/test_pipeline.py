@@ -20,3 +20,24 @@ def test_rows_that_share_an_id_are_decided_one_by_one(spark, scratch):
     assert kept[0] == Counter(row[:2] for row in rows)
     assert kept[1] == once + Counter([(7, texts[3] + " end")])
     assert kept[2] == once and kept[3] == once
+
+
+def test_columns_that_clash_and_odd_texts_pass_all_stages(spark, scratch):
+    texts = [None, "", "word " * 50_000, "one text", "one text", "another text"]
+    rows = [(i, text, "s", "copy", "key", "row") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy string, ROW_KEY string, row string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, scratch), name.replace(" ", "-"))
+    assert docs.columns == ["doc_id", "text", "source", "copy", "ROW_KEY", "row"]
+    assert {r.doc_id for r in docs.collect()} >= {2, 4, 5} and {r.ROW_KEY for r in docs.collect()} == {"key"}
+    encoded = corpus_pipeline.run(spark, scratch)
+    assert encoded.columns == ["doc_id", "ids", "n_tokens"] and {r.doc_id for r in encoded.collect()} >= {2, 4, 5}
+
+
+def test_no_documents_pass_all_stages(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

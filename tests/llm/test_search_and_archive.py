@@ -64,3 +64,10 @@ def test_damaged_records_are_refused():
 def test_archives_of_no_pages(spark, scratch):
     _, table = pages(spark)
     assert warc.read(warc.write(table.limit(0), scratch), scratch).count() == 0
+
+
+def test_a_page_without_an_id_is_kept(spark, scratch):
+    rows = [(None, None, "long enough " * 20), (4, None, "long enough " * 20), (None, "u", "tiny")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = warc.read(warc.write(table, scratch), scratch).collect()
+    assert sorted((str(r.page_id), r.payload_bytes) for r in got) == [("4", 240), ("None", 4), ("None", 240)]

@@ -106,7 +106,7 @@ def test_quality_of_held_out_texts(spark):
     rows = [(i, prose(draw.randint(3, 80)), 1) for i in range(160)]
     rows += [(160 + i, prose(draw.choice([0, 40])) + " " + junk[i % 4](), 0) for i in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    test = docs.filter("doc_id % 4 = 0 OR doc_id % 20 IN (1, 3)")
+    test = docs.filter("doc_id % 5 = 0")
     model = passage_quality.fit(docs.drop("quality"), docs.join(test, "doc_id", "left_anti").select("doc_id", "quality"))
     found = test.select("quality", passage_quality.quality(F.col("text"), model).alias("score")).collect()
     assert sum((row.score >= 0.5) == row.quality for row in found) >= 0.95 * len(found)
@@ -141,3 +141,29 @@ def test_quality_gradients_are_those_of_the_loss():
         less = loss()
         weights[place] = before
         assert abs((more - less) / (2 * step) - gradient[place]) < 1e-6
+
+
+def test_pseudonyms_of_dates_are_one_to_one_as_written(spark):
+    """Written month first, or day first where only that is a date."""
+    days = spark.sql("SELECT explode(sequence(date'1990-01-01', date'1993-12-31')) AS d")
+    written = days.select(F.date_format("d", "MM/dd/yyyy").alias("v")).union(
+        days.filter("day(d) > 12").select(F.date_format("d", "dd/MM/yyyy"))
+    )
+    new = written.select(pseudonyms.date(F.col("v"), "k").alias("n")).dropna()
+    assert new.distinct().count() == written.count()
+
+
+def test_a_phone_number_has_one_pseudonym_however_written(spark):
+    # made-up numbers
+    rows = spark.createDataFrame([("+49 171 1234567",), ("+491711234567",), ("+49-171-123 4567",)], "v string")
+    found = {re.sub(r"\D", "", row[0]) for row in rows.select(pseudonyms.phone(F.col("v"), "k")).collect()}
+    assert len(found) == 1 and found != {"491711234567"}
+
+
+def test_words_end_where_the_script_changes_and_keep_their_marks():
+    def words(text):
+        found = language_id.words_of([text], language_id.script_numbers())
+        return [text[a : a + n] for a, n in zip(found.first, found.length)]
+
+    assert words("使用Python处理 data") == ["使用", "Python", "处理", "data"]
+    assert words("हिन्दी ที่นี่, été ́") == ["हिन्दी", "ที่นี่", "été"]

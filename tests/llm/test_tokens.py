@@ -47,3 +47,10 @@ def test_no_rows(docs, scratch):
     none = docs.filter("doc_id < 0")
     assert byte_bpe.encode(none, byte_bpe.read_ranks()).count() == 0
     assert token_counts.count_tokens(none, token_counts.read_tokenizer(), f"{scratch}/none").count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id_are_encoded_once(spark, scratch):
+    rows = [(1, "same text")] * 50 + [(None, "same text"), (None, "other"), (None, "other"), (1, "third")]
+    docs, cache = spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/repeated"
+    assert token_counts.count_tokens(docs, token_counts.read_tokenizer(), cache).count() == len(rows)
+    assert spark.read.parquet(cache).count() == 3
