@@ -8,7 +8,8 @@ profession's pay by a similar factor), so the model is a ridge-regularised linea
 regression (Spark ML, fitted on the executors) on the logarithm of the salary,
 over one-hot profession, city, experience and schedule and a binary bag of
 canonical skill names. The names are hashed, so every skill counts and no vocabulary
-has to be gathered.
+has to be gathered. With all features together below 4,096, Spark solves the regression
+in one pass over the rows instead of many.
 """
 
 from pyspark.ml import Pipeline
@@ -22,7 +23,7 @@ from jobpulse.functions.skills import canonical_skill
 from jobpulse.operators import latest
 from jobpulse.operators.classify import classify
 
-SKILL_FEATURES = 1 << 16
+SKILL_FEATURES = 1 << 11
 
 
 def labelled_rows(vacancies: DataFrame, profession: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobpulse.operators import forecast, misspellings, pay, runs
+from jobpulse.operators import skill_pay as pay_model
+from jobpulse.operators import skill_sets as item_sets
 from jobpulse.sources.tables import inputs
 
 
@@ -48,3 +50,15 @@ def misspelt_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles that miss a profession by a single typing error, with their vacancy rows."""
     t = inputs(spark, root)
     return misspellings.misspelt_titles(t.vacancies, t.profession)
+
+
+def skill_pay(spark: SparkSession, root: str) -> DataFrame:
+    """How much more vacancies pay that ask for a skill, all else being equal."""
+    t = inputs(spark, root)
+    return pay_model.skill_pay(t.vacancies, t.profession)
+
+
+def skill_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of skills that a profession's vacancies often ask for together, and whether more often than by chance."""
+    t = inputs(spark, root)
+    return item_sets.skill_sets(t.vacancies, t.profession)

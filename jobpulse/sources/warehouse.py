@@ -84,3 +84,25 @@ def upsert(
     else:
         merged = incoming
     write_partitions(merged, path, partition_col)
+
+
+def replace_rows(
+    spark: SparkSession, path: str, incoming: DataFrame, owners: DataFrame, schema: StructType, partition_col: str = "dt"
+) -> None:
+    """Make `incoming` all that the table at `path` holds for the keys in `owners`.
+
+    Rows of other keys stay. Only partitions that held or get rows of these keys are
+    rewritten, from a checkpoint; those that are left without any row become empty.
+    """
+    keys = owners.columns
+    incoming = incoming.select(*schema.fieldNames()).checkpoint()
+    stored = read_table(spark, path, schema)
+    days = [partition_col]
+    held = stored.join(owners, keys, "left_semi").select(*days)
+    touched = held.union(incoming.select(*days)).distinct().checkpoint()
+    kept = stored.join(touched, days, "left_semi").join(owners, keys, "left_anti")
+    merged = kept.select(*schema.fieldNames()).unionByName(incoming).checkpoint()
+    write_partitions(merged, path, partition_col)
+    # at most one row per partition of the table
+    for (value,) in touched.join(merged, days, "left_anti").collect():
+        replace_partition(merged.limit(0), path, value, partition_col)
