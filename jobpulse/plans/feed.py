@@ -1,5 +1,6 @@
 """Jobs on the raw vacancy feed: validated ingest and the current-vacancy table."""
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobpulse import schemas
+from jobpulse.functions.dates import midnight, month_start
 from jobpulse.operators import latest, quality
 from jobpulse.session import run_folder
 from jobpulse.sources import warehouse
@@ -30,8 +32,10 @@ def ingest_job(
     raw files are read once. Each load is written to a folder of its own,
     `<out_dir>/vacancies/load=<id>`, partitioned by (status, dt). Ingesting the same
     load again replaces that folder alone, so files that bring late rows for a
-    publication day add to the day. load_id names the load; by default it is a digest
-    of raw_path. Returns (status, rows) for the rows of this load.
+    publication day add to the day. A publication day's rows are brought together first,
+    so that a day gets few files; a day too large for one task is split. load_id names
+    the load; by default it is a digest of raw_path. Returns (status, rows) for the rows
+    of this load.
     """
     load_id = load_id or hashlib.sha256(raw_path.encode()).hexdigest()[:16]
     raw = spark.read.schema(schemas.VACANCIES).format(fmt).load(raw_path)
@@ -40,7 +44,8 @@ def ingest_job(
     )
     path = f"{out_dir}/vacancies/load={load_id}"
     (
-        tagged.write.mode("overwrite")
+        tagged.hint("rebalance", F.col("dt"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("status", "dt")
         .parquet(path)
@@ -65,91 +70,113 @@ CURRENT = T.StructType(
     schemas.VACANCIES.fields
     + [T.StructField("first_loaded_at", T.TimestampNTZType()), T.StructField("versions", T.LongType())]
 )
-_LOG = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("through", T.TimestampNTZType()),
-    ]
-)
-
-
-def _as_partial(df: DataFrame, from_state: bool) -> DataFrame:
-    if from_state:
-        return df.select(
-            "vacancy_id", latest.latest_struct_value().alias("_latest"), "first_loaded_at", "versions"
+_DAYS = "day date, rows long, run int"
+_MONTHS = "month date, run int"
+
+
+def _combined(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per vacancy_id: its latest state, first loaded_at and number of scrapes."""
+    return (
+        rows.groupBy(*more_keys, "vacancy_id")
+        .agg(
+            latest.latest_struct(),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.sum("versions").alias("versions"),
         )
-    return df.where(F.col("vacancy_id").isNotNull()).select(
-        "vacancy_id",
-        latest.latest_struct_value().alias("_latest"),
-        F.col("loaded_at").alias("first_loaded_at"),
-        F.lit(1).cast("bigint").alias("versions"),
+        .select(*more_keys, "vacancy_id", "_latest.*", "first_loaded_at", "versions")
+        .select(*more_keys, *CURRENT.fieldNames())
     )
 
 
+def _log(spark: SparkSession, path: str, schema: str) -> list:
+    """The entries of a log; it has one per day or month and run that merged it."""
+    return spark.read.schema(schema).parquet(path).orderBy("run").collect() if warehouse.exists(spark, path) else []
+
+
+def _note(spark: SparkSession, path: str, schema: str, entries: list) -> None:
+    spark.createDataFrame(entries, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def _stale_months(spark: SparkSession, state_dir: str) -> tuple[dict, set]:
+    """The merged days of each month, and the months whose own table lacks some of them."""
+    written = {m.month: m.run for m in _log(spark, f"{state_dir}/_merged_months", _MONTHS)}
+    days, stale = {}, set()
+    for entry in _log(spark, f"{state_dir}/_merged_days", _DAYS):
+        month = entry.day.replace(day=1)
+        days.setdefault(month, set()).add(entry.day)
+        if entry.run > written.get(month, 0):
+            stale.add(month)
+    return days, stale
+
+
+def _folders(spark: SparkSession, state_dir: str, unit: str, values: list) -> DataFrame:
+    """The rows merged for some days or months, which are the only folders read."""
+    if not values:
+        return spark.createDataFrame([], T.StructType([*CURRENT.fields, T.StructField(unit, T.DateType())]))
+    stored = spark.read.schema(T.StructType([*CURRENT.fields, T.StructField(unit, T.DateType())]))
+    return stored.parquet(f"{state_dir}/{unit}s").where(F.col(unit).isin(values))
+
+
+def _merge_months(spark: SparkSession, state_dir: str, run: int) -> None:
+    """Bring together the days of each month that is over, if any was merged since."""
+    days, stale = _stale_months(spark, state_dir)
+    over = sorted(stale - {max(days, default=None)})
+    if over:
+        rows = _folders(spark, state_dir, "day", [day for month in over for day in days[month]])
+        months = _combined(rows.withColumn("month", month_start(F.col("day"))), "month")
+        warehouse.write_partitions(months.hint("rebalance", F.col("month")), f"{state_dir}/months", "month")
+        _note(spark, f"{state_dir}/_merged_months", _MONTHS, [(month, run) for month in over])
+
+
+def merged_vacancies(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-vacancy table in state_dir: one row per vacancy_id."""
+    days, stale = _stale_months(spark, state_dir)
+    by_month = _folders(spark, state_dir, "month", sorted(days.keys() - stale))
+    by_day = _folders(spark, state_dir, "day", [day for month in sorted(stale) for day in days[month]])
+    return _combined(by_month.drop("month").unionByName(by_day.drop("day")))
+
+
 def merge_batches_job(
     spark: SparkSession,
     vacancies: DataFrame,
     state_dir: str,
-    days_per_job: int = 92,
+    days_per_job: int = 366,
     max_jobs: int = None,
 ) -> DataFrame:
     """Merge daily load batches, in day order, into the current-vacancy table.
 
-    Batch b is the rows loaded on calendar day b. Merging keeps, per vacancy_id, the
-    row with the latest loaded_at (a later batch always wins, as its rows are
-    later), the first loaded_at and the number of rows seen. The merge is
-    associative, so several consecutive day batches are merged in one job; each job
-    writes a new version of the table and then records its days in a log, which is
-    the commit. The log also keeps the latest loaded_at merged of each day: the next
-    run merges the rows after it, be they of a new day or of one merged before, and
-    none twice. So the rows of a day must arrive in loaded_at order: one that comes
-    after a run with the same or an earlier loaded_at than that day's latest is not
-    merged. A version written without its log entry is rewritten. `max_jobs` stops
-    early, as a stop would. Returns the current table.
+    Batch b is the rows loaded on calendar day b. Each is merged by vacancy_id into a
+    folder of its own, which keeps a vacancy's latest row (ties go to the larger one), its
+    first loaded_at and the number of its rows. Once a month is over, its days are brought
+    together, and `merged_vacancies` combines months and remaining days. So a run writes
+    what its own days and months hold, however long the history is.
+
+    `vacancies` is the whole feed, or at least whole load days of it, and only ever gains
+    rows. A log keeps the number of rows merged of each day. Days with more rows than that
+    are merged again and replace their folder, so late rows count whatever their loaded_at,
+    and none twice. Each job merges up to `days_per_job` days and then logs them, which is
+    the commit: a run that was stopped resumes at the first day not logged. `max_jobs` stops
+    early, as a stop would. Rows without vacancy_id or loaded_at are left out.
+    Returns the current table.
     """
-    log_path, state_root = f"{state_dir}/_merged_days", f"{state_dir}/state"
-    log = spark.read.schema(_LOG).parquet(log_path) if warehouse.exists(spark, log_path) else spark.createDataFrame([], _LOG)
-    version = log.agg(F.max("version")).first()[0] or 0
-    merged_until = F.broadcast(log.groupBy("day").agg(F.max("through").alias("_until")))  # a row per day
-    pending = (
-        vacancies.withColumn("day", F.to_date("loaded_at"))
-        .join(merged_until, "day", "left")
-        .where(F.col("_until").isNull() | (F.col("loaded_at") > F.col("_until")))
-    )
-    # the batch calendar: one entry per load day with new rows
-    days = [tuple(r) for r in pending.groupBy("day").agg(F.max("loaded_at")).orderBy("day").collect()]
-    jobs_run = 0
-    for start in range(0, len(days), days_per_job):
-        if max_jobs is not None and jobs_run >= max_jobs:
-            break
-        chunk = days[start : start + days_per_job]
-        # rows that arrive while the job runs are left for the next one
-        planned = F.broadcast(spark.createDataFrame(chunk, "day date, _through timestamp_ntz"))
-        batch = pending.join(planned, "day").where(F.col("loaded_at") <= F.col("_through"))
-        parts = _as_partial(batch, from_state=False)
-        if version:
-            state = spark.read.schema(CURRENT).parquet(f"{state_root}/v={version}")
-            parts = _as_partial(state, from_state=True).unionByName(parts)
-        merged = (
-            parts.groupBy("vacancy_id")
-            .agg(
-                F.max("_latest").alias("_latest"),
-                F.min("first_loaded_at").alias("first_loaded_at"),
-                F.sum("versions").alias("versions"),
-            )
-            .select("vacancy_id", "_latest.*", "first_loaded_at", "versions")
-            .select(*CURRENT.fieldNames())
-        )
-        version += 1
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={version}")
-        spark.createDataFrame([(day, version, through) for day, through in chunk], _LOG).coalesce(1).write.mode("append").parquet(
-            log_path
+    log_path = f"{state_dir}/_merged_days"
+    log = _log(spark, log_path, _DAYS)
+    run, merged = max((e.run for e in log), default=0) + 1, {e.day: e.rows for e in log}
+    day = F.to_date("loaded_at")
+    # the batch calendar: one entry per load day
+    batches = vacancies.where("loaded_at IS NOT NULL").groupBy(day.alias("day")).count().orderBy("day").collect()
+    grown = [(b.day, b["count"], run) for b in batches if b["count"] > merged.get(b.day, 0)]
+    for start in range(0, len(grown), days_per_job)[:max_jobs]:
+        chunk = grown[start : start + days_per_job]
+        days = [entry[0] for entry in chunk]
+        written = (F.col("loaded_at") >= midnight(days[0])) & (F.col("loaded_at") < midnight(days[-1] + dt.timedelta(days=1)))
+        rows = vacancies.where(written & day.isin(days) & F.col("vacancy_id").isNotNull()).select(
+            "*", day.alias("day"), F.col("loaded_at").alias("first_loaded_at"), F.lit(1).alias("versions")
         )
-        jobs_run += 1
-    if not version:
-        return spark.createDataFrame([], CURRENT)
-    return spark.read.schema(CURRENT).parquet(f"{state_root}/v={version}")
+        warehouse.write_partitions(_combined(rows, "day").hint("rebalance", F.col("day")), f"{state_dir}/days", "day")
+        _note(spark, log_path, _DAYS, chunk)
+    _merge_months(spark, state_dir, run)
+    return merged_vacancies(spark, state_dir)
 
 
 # --- queries over a data folder ------------------------------------------------------

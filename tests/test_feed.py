@@ -67,3 +67,43 @@ def test_later_rows_of_a_merged_day_are_merged_once(spark, scratch):
     for _ in range(2):
         got = feed.merge_batches_job(spark, _rows(spark, *morning, *evening), scratch)
         assert {r.vacancy_id: r.versions for r in got.collect()} == {1: 2, 2: 1, 3: 1}
+
+
+def test_late_rows_of_a_merged_day_are_merged_once(spark, scratch):
+    """They may be older than all that was merged, also in a month that is over."""
+    known = [(1, "2024-05-02T09:00"), (2, "2024-05-02T09:00"), (2, "2024-06-03T09:00"), (None, "2024-05-04T09:00")]
+    late = [(1, "2024-05-02T08:00"), (3, "2024-05-02T09:00"), (2, "2024-05-01T09:00")]
+    assert feed.merge_batches_job(spark, _rows(spark, *known), scratch).count() == 2
+    everything = _rows(spark, *known, *late)
+    for _ in range(2):
+        got = feed.merge_batches_job(spark, everything, scratch)
+        assert_same_rows(spark_rows(got), spark_rows(latest.current_with_history(everything)))
+
+
+def test_merging_writes_only_new_days_and_their_months(spark, scratch):
+    def written(unit):
+        return {p: os.path.getmtime(f"{scratch}/{unit}/{p}") for p in os.listdir(f"{scratch}/{unit}") if "=" in p}
+
+    feed.merge_batches_job(spark, _rows(spark, (1, "2024-04-02T09:00"), (1, "2024-05-02T09:00"), (1, "2024-06-02T09:00")), scratch)
+    days, months = written("days"), written("months")
+    assert sorted(months) == ["month=2024-04-01", "month=2024-05-01"]
+    feed.merge_batches_job(
+        spark,
+        _rows(spark, (1, "2024-04-02T09:00"), (1, "2024-05-02T09:00"), (2, "2024-05-03T09:00"), (1, "2024-06-02T09:00")),
+        scratch,
+    )
+    assert {p for p, at in written("days").items() if days.get(p) != at} == {"day=2024-05-03"}
+    assert {p for p, at in written("months").items() if months.get(p) != at} == {"month=2024-05-01"}
+
+
+def test_merging_an_empty_feed_gives_an_empty_table(spark, scratch):
+    got = feed.merge_batches_job(spark, _rows(spark).limit(0), scratch)
+    assert (got.count(), got.columns) == (0, feed.CURRENT.fieldNames())
+
+
+def test_a_publication_day_gets_few_files(spark, scratch):
+    rows = _rows(spark, *[(i, "2024-05-02T09:00") for i in range(200)]).repartition(20)
+    rows.write.parquet(f"{scratch}/raw")
+    feed.ingest_job(spark, f"{scratch}/raw", f"{scratch}/out", load_id="one")
+    day = f"{scratch}/out/vacancies/load=one/status=good/dt=2024-05-01"
+    assert len([name for name in os.listdir(day) if name.endswith(".parquet")]) == 1
