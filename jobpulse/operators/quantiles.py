@@ -1,6 +1,6 @@
 """Salary distributions per profession: exact and approximate quantiles, outliers, bands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.salary import is_home_currency, midpoint
@@ -45,6 +45,43 @@ def approx_quantiles(values: DataFrame, key: str = "profession_id") -> DataFrame
     )
 
 
+def exact_medians(values: DataFrame, *keys: str, width: float = 1000.0) -> DataFrame:
+    """rows, mean and nearest-rank median of the non-null `salary` per group.
+
+    For salaries with too many distinct values to hold a group's in memory, such as
+    converted ones. They are counted by value, and the counts of ranges of `width` tell
+    which range holds a group's median, so only that range is put in order. The keys
+    must not be null.
+    """
+    counted = (
+        values.where(F.col("salary").isNotNull())
+        .groupBy(*keys, F.floor(F.col("salary") / width).alias("range"), "salary")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()  # read twice below
+    )
+    group = Window.partitionBy(*keys)
+    upwards = group.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (
+        counted.groupBy(*keys, "range")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("salary") * F.col("n")).alias("total"))
+        .withColumn("below", F.sum("n").over(upwards) - F.col("n"))
+        .withColumn("rows", F.sum("n").over(group))
+        .withColumn("mean", F.sum("total").over(group) / F.col("rows"))
+        .withColumn("place", F.ceil(F.col("rows") / 2) - F.col("below"))
+        .where("place BETWEEN 1 AND n")
+        .select(*keys, "range", "rows", "mean", "place")
+    )
+    in_range = Window.partitionBy(*keys, "range").orderBy("salary")
+    reached = F.sum("n").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        counted.join(ranges, [*keys, "range"])
+        .withColumn("reached", reached)
+        .where("reached >= place")
+        .groupBy(*keys, "rows", "mean")
+        .agg(F.min("salary").alias("median"))
+    )
+
+
 def outliers(values: DataFrame, factor: float = 10.0) -> DataFrame:
     """Values more than `factor` times above or below their profession's median."""
     medians = values.groupBy("profession_id").agg(

@@ -549,9 +549,8 @@ def salary_by_region_rur(spark: SparkSession, root: str) -> DataFrame:
     v = currency.salary_in_rur(t.vacancies.where(F.col("city_id").isNotNull()), t.currency_rates).where(
         F.col("salary_rur").isNotNull()
     )
-    c = classify(v.join(areas, "city_id"), t.profession)
-    return c.groupBy("country", "region_id", "profession_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        round2(F.avg("salary_rur")).alias("avg_salary_rur"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salary_rur)").alias("median_salary_rur"),
+    keys = "country", "region_id", "profession_id"
+    paid = classify(v.join(areas, "city_id"), t.profession).select(*keys, F.col("salary_rur").alias("salary"))
+    return quantiles.exact_medians(paid, *keys).select(
+        *keys, "rows", round2(F.col("mean")).alias("avg_salary_rur"), F.col("median").alias("median_salary_rur")
     )
