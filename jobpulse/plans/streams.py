@@ -9,10 +9,14 @@ from jobpulse.streaming import counts, current, ingest, weekly
 from jobpulse.streaming.source import run_until_done, vacancy_stream
 
 
-def feed(spark: SparkSession, root: str) -> DataFrame:
+#: How much of the feed a micro-batch takes.
+BYTES_PER_BATCH = 1 << 30
+
+
+def feed(spark: SparkSession, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The vacancies table as a stream, whether it is stored as a file or a folder."""
     # the stream reader takes a single file only from a path with a pattern
-    return vacancy_stream(spark, f"{root.rstrip('/')}/vacancies.{{parquet}}")
+    return vacancy_stream(spark, f"{root.rstrip('/')}/vacancies.{{parquet}}", bytes_per_batch=bytes_per_batch)
 
 
 def stream_ingest_vacancies(spark: SparkSession, root: str) -> DataFrame:

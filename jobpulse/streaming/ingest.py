@@ -6,9 +6,6 @@ no state grows with the stream. Each batch writes to folders of its own, which a
 after a restart overwrites with the same rows.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,15 +19,30 @@ from jobpulse.streaming.source import start
 QUARANTINE = T.StructType([*schemas.VACANCIES.fields, T.StructField("reason", T.StringType())])
 
 
-def new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
-    """Distinct valid rows of a micro-batch that no earlier batch has stored."""
-    rows = quality.good_rows(batch).distinct()
-    stored = batches.read_batches(batch.sparkSession, f"{table_dir}/vacancies", schemas.VACANCIES)
-    # copies share their publication day, so only the folders of these days are read
-    days = [r.dt for r in rows.select("dt").distinct().collect()]
-    stored = stored.where((F.col("batch_id") < batch_id) & F.col("dt").isin(days))
-    same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in VACANCY_COLUMNS])
-    return rows.alias("new").join(stored.alias("old"), same, "left_anti")
+def new_rows(batch: DataFrame, batch_id: int, table_dir: str, files_per_day: int) -> DataFrame:
+    """Distinct valid rows of a micro-batch that no earlier batch has stored.
+
+    The rows of a publication day come in up to `files_per_day` partitions. They are
+    shuffled once, together with the stored rows that may equal them.
+    """
+    rows = quality.good_rows(batch)
+    # copies share their publication day and load time, so only stored rows with these are read
+    found = rows.agg(F.collect_set("dt").alias("days"), *[f("loaded_at").cast("string").alias(f.__name__) for f in (F.min, F.max)]).first()
+    first, last = (F.lit(found[name]).cast("timestamp_ntz") for name in ("min", "max"))
+    stored = batches.read_batches(batch.sparkSession, f"{table_dir}/vacancies", schemas.VACANCIES).where(
+        (F.col("batch_id") < batch_id)
+        & F.col("dt").isin(found["days"])
+        & (F.col("loaded_at").between(first, last) | F.col("loaded_at").isNull())
+    )
+    both = rows.withColumn("_known", F.lit(False)).unionByName(stored.select(*VACANCY_COLUMNS, F.lit(True).alias("_known")))
+    return (
+        both.withColumn("_part", F.pmod(F.hash("vacancy_id"), F.lit(files_per_day)))
+        .repartition("dt", "_part")
+        .groupBy("_part", *VACANCY_COLUMNS)
+        .agg(F.max("_known").alias("_known"))
+        .where(~F.col("_known"))
+        .select(*VACANCY_COLUMNS)
+    )
 
 
 def start_ingest(
@@ -43,10 +55,8 @@ def start_ingest(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = F.pmod(F.hash("vacancy_id"), F.lit(files_per_day))
         (
-            new_rows(batch, batch_id, table_dir)
-            .repartition("dt", part)
+            new_rows(batch, batch_id, table_dir, files_per_day)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("dt")

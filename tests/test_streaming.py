@@ -2,6 +2,7 @@
 computation, and a restart after part of the feed neither repeats nor loses rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,11 @@ def test_stream_over_a_table_matches_reference_sql(spark, name):
     got = getattr(streams, f"stream_{name}")(spark, root)
     assert got.columns == columns
     assert_same_rows(spark_rows(got), want)
+
+
+@pytest.mark.parametrize("start", [ingest.start_ingest, current.start_current])
+def test_a_backlog_of_small_files_is_read_at_once(spark, scratch, feed_rows, start):
+    feed_rows.repartition(6).write.parquet(f"{scratch}/vacancies.parquet")
+    query = start(streams.feed(spark, scratch), f"{scratch}/table", f"{scratch}/ckpt")
+    source.run_until_done(query)
+    assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
