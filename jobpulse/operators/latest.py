@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobpulse.operators import repeats
 from jobpulse.schemas import VACANCY_COLUMNS
 
 _OTHER = [c for c in VACANCY_COLUMNS if c not in ("vacancy_id", "loaded_at")]
@@ -18,31 +19,28 @@ def latest_struct() -> F.Column:
     return F.max(latest_struct_value()).alias("_latest")
 
 
-def current_vacancies(vacancies: DataFrame) -> DataFrame:
-    """One row per non-NULL vacancy_id: its row with the greatest loaded_at.
+def combined(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per vacancy_id (and more_keys) from rows that carry first_loaded_at and versions:
+    the latest state, the smallest first_loaded_at and the sum of versions.
 
-    Written as an aggregate, not a window, so partial aggregation reduces a vacancy
-    scraped many times to one row per task before the shuffle.
+    Only vacancies with several rows are shuffled as whole rows; partial aggregation
+    reduces one scraped many times to one row per task before that.
     """
-    latest = (
-        vacancies.where(F.col("vacancy_id").isNotNull())
-        .groupBy("vacancy_id")
-        .agg(latest_struct())
+    keys = [*more_keys, "vacancy_id"]
+    columns = [*more_keys, *VACANCY_COLUMNS, "first_loaded_at", "versions"]
+    alone, several = repeats.apart(rows, repeats.repeated(rows, *keys))
+    latest = several.groupBy(*keys).agg(
+        latest_struct(), F.min("first_loaded_at").alias("first_loaded_at"), F.sum("versions").alias("versions")
     )
-    return latest.select("vacancy_id", "_latest.*").select(*VACANCY_COLUMNS)
+    return alone.select(*columns).unionByName(latest.select(*keys, "_latest.*", "first_loaded_at", "versions").select(*columns))
+
+
+def current_vacancies(vacancies: DataFrame) -> DataFrame:
+    """One row per non-NULL vacancy_id: its row with the greatest loaded_at."""
+    return current_with_history(vacancies).select(*VACANCY_COLUMNS)
 
 
 def current_with_history(vacancies: DataFrame) -> DataFrame:
     """current_vacancies plus first_loaded_at and versions (row count, copies included)."""
-    latest = (
-        vacancies.where(F.col("vacancy_id").isNotNull())
-        .groupBy("vacancy_id")
-        .agg(
-            latest_struct(),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.count(F.lit(1)).alias("versions"),
-        )
-    )
-    return latest.select("vacancy_id", "_latest.*", "first_loaded_at", "versions").select(
-        *VACANCY_COLUMNS, "first_loaded_at", "versions"
-    )
+    rows = vacancies.where(F.col("vacancy_id").isNotNull())
+    return combined(rows.select("*", F.col("loaded_at").alias("first_loaded_at"), F.lit(1).cast("long").alias("versions")))
