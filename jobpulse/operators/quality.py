@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from jobpulse import schemas
 from jobpulse.functions.dates import day_start
 from jobpulse.schemas import VACANCY_COLUMNS
 
@@ -33,23 +35,31 @@ def bad_rows(vacancies: DataFrame) -> DataFrame:
     return with_reason(vacancies).where(F.col("reason").isNotNull()).select(*VACANCY_COLUMNS, "reason")
 
 
+def row_digest(columns: list) -> Column:
+    """A SHA-256 digest that rows share only if they agree in these columns (NULLs equal,
+    arrays element by element)."""
+    values = [(F.col(c.name) + F.lit(0.0)).alias(c.name) if c.dataType == T.DoubleType() else F.col(c.name) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
+
+
 def duplicates_report(vacancies: DataFrame) -> DataFrame:
     """Per publication day: rows, NULL ids, exact copies, distinct and repeated ids.
 
-    Exact copies are found by grouping on all twelve columns (NULLs equal, arrays
-    element by element); the per-row groups are then rolled up per day, so no day
-    is ever gathered into one task as raw rows.
+    Exact copies share day, id, load time and the digest of the other columns, so no long
+    column is shuffled. The groups are rolled up per id and then per day, so no day is ever
+    gathered into one task as raw rows.
     """
-    copies = vacancies.groupBy(*VACANCY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.groupBy("dt").agg(
+    keys = ["dt", "vacancy_id", "loaded_at"]
+    others = [field for field in schemas.VACANCIES.fields if field.name not in keys]
+    copies = vacancies.select(*keys, row_digest(others).alias("_digest")).groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
+    ids = copies.groupBy("dt", "vacancy_id").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct"))
+    has_id = F.col("vacancy_id").isNotNull()
+    return ids.groupBy("dt").agg(
         F.sum("_n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("vacancy_id").isNull(), F.col("_n"))), F.lit(0)).alias("null_id_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("exact_copy_rows"),
-        F.countDistinct("vacancy_id").alias("distinct_ids"),
-        (
-            F.coalesce(F.sum(F.when(F.col("vacancy_id").isNotNull(), F.col("_n"))), F.lit(0))
-            - F.countDistinct("vacancy_id")
-        ).alias("repeated_id_rows"),
+        F.coalesce(F.sum(F.when(~has_id, F.col("_n"))), F.lit(0)).alias("null_id_rows"),
+        (F.sum("_n") - F.sum("_distinct")).alias("exact_copy_rows"),
+        F.count("vacancy_id").alias("distinct_ids"),
+        F.coalesce(F.sum(F.when(has_id, F.col("_n") - 1)), F.lit(0)).alias("repeated_id_rows"),
     )
 
 
