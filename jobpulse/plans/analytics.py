@@ -517,20 +517,11 @@ def vacancy_lifetime(spark: SparkSession, root: str) -> DataFrame:
     latest scrape, the vacancies, how many were scraped on more than one day, and
     the mean and longest number of days from the first to the last scrape."""
     t = inputs(spark, root)
-    per_id = (
-        t.vacancies.where(F.col("vacancy_id").isNotNull())
-        .groupBy("vacancy_id")
-        .agg(
-            latest.latest_struct(),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .select(
-            "vacancy_id",
-            F.col("_latest.city_id").alias("city_id"),
-            F.col("_latest.profession").alias("profession"),
-            F.datediff(F.to_date("last_loaded_at"), F.to_date("first_loaded_at")).alias("days"),
-        )
+    per_id = latest.current_with_history(t.vacancies).select(
+        "vacancy_id",
+        "city_id",
+        "profession",
+        F.datediff(F.to_date("loaded_at"), F.to_date("first_loaded_at")).alias("days"),
     )
     c = classify(per_id, t.profession)
     return c.groupBy("profession_id", "city_id").agg(
