@@ -36,6 +36,13 @@ def scrapes(vacancies: DataFrame) -> DataFrame:
     )
 
 
+def first_versions(rows: DataFrame) -> DataFrame:
+    """The open first version of each vacancy that has been scraped only once."""
+    since = F.col("loaded_at")
+    known = {"version": F.lit(1), "valid_from": since, "valid_to": F.lit(None).cast("timestamp_ntz"), "seen_until": since}
+    return rows.select(*[known[name].alias(name) if name in known else F.col(name) for name in VERSIONS.fieldNames()])
+
+
 def extend(found: DataFrame, open_versions: DataFrame) -> DataFrame:
     """The versions that new scrapes change: those they prolong, close or open.
 

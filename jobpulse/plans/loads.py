@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from jobpulse.functions.dates import as_date, midnight, week_start
 from jobpulse.functions.skills import canonical_skill
-from jobpulse.operators import summaries, versions
+from jobpulse.operators import repeats, summaries, versions
 from jobpulse.operators.classify import classify
 from jobpulse.session import run_folder
 from jobpulse.sources import warehouse
@@ -50,15 +50,22 @@ def _loaded(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(_LOADED).parquet(f"{table_dir}/loads").where(F.col("load") <= last)
 
 
-def _open_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The version without an end of each vacancy: of those written so far, its latest."""
+def _open_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The versions that had no end when they were written; a vacancy may have several."""
     base = max(warehouse.committed_versions(spark, f"{table_dir}/open"), default=0)
     rows = _loaded(spark, table_dir).where(F.col("is_open") & (F.col("load") > base)).select(*versions.VERSIONS.fieldNames())
     if base:
         rows = rows.unionByName(spark.read.schema(versions.VERSIONS).parquet(f"{table_dir}/open/v={base}"))
-    rest = [name for name in versions.VERSIONS.fieldNames() if name not in ("vacancy_id", "version", "seen_until")]
-    latest = rows.groupBy("vacancy_id").agg(F.max(F.struct("version", "seen_until", *rest)).alias("latest"))
-    return latest.select("vacancy_id", "latest.*").select(*versions.VERSIONS.fieldNames())
+    return rows
+
+
+def _latest_version(rows: DataFrame) -> DataFrame:
+    """The version without an end of each vacancy: of those written so far, its latest."""
+    names = versions.VERSIONS.fieldNames()
+    alone, several = repeats.apart(rows, repeats.repeated(rows, "vacancy_id"))
+    rest = [name for name in names if name not in ("vacancy_id", "version", "seen_until")]
+    latest = several.groupBy("vacancy_id").agg(F.max(F.struct("version", "seen_until", *rest)).alias("latest"))
+    return alone.select(*names).unionByName(latest.select("vacancy_id", "latest.*").select(*names))
 
 
 def add_scrapes(vacancies: DataFrame, table_dir: str, compact_every: int = 50) -> int:
@@ -67,26 +74,33 @@ def add_scrapes(vacancies: DataFrame, table_dir: str, compact_every: int = 50) -
     A load writes only the versions it changes, in one write to `loads/load=<n>`: those
     that it closes are final, and an open one replaces the vacancy's open version of
     earlier loads. Every compact_every loads, the open versions are written together, so
-    that reading them doesn't grow with the number of loads.
+    that reading them doesn't grow with the number of loads. A vacancy with a single row in
+    the load and none before it gives its first version as it is; only the rows of the
+    others are brought together.
 
     Loads must come in the order of loaded_at. Scrapes that are in the table already
     change nothing, so a load may be repeated, also after a failure.
     """
     spark = vacancies.sparkSession
     number = _last_load(spark, table_dir) + 1
-    found = versions.scrapes(vacancies)
-    stored = _open_versions(spark, table_dir).join(found.select("vacancy_id").distinct(), "vacancy_id", "left_semi")
-    changed = versions.extend(found, stored).withColumn("is_open", F.col("valid_to").isNull())
+    rows = vacancies.where(F.col("vacancy_id").isNotNull() & F.col("loaded_at").isNotNull())
+    open_rows = _open_rows(spark, table_dir)
+    scraped_again = repeats.repeated(rows.select("vacancy_id").unionByName(open_rows.select("vacancy_id")), "vacancy_id")
+    new, others = repeats.apart(rows, scraped_again)
+    found = versions.scrapes(others)
+    stored = repeats.apart(open_rows, scraped_again)[1].join(found.select("vacancy_id").distinct(), "vacancy_id", "left_semi")
+    changed = versions.first_versions(new).unionByName(versions.extend(found, _latest_version(stored)))
+    changed = changed.withColumn("is_open", F.col("valid_to").isNull())
     changed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("is_open").parquet(f"{table_dir}/loads/load={number}")
     if number % compact_every == 0:
-        _open_versions(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/open/v={number}")
+        _latest_version(_open_rows(spark, table_dir)).write.mode("overwrite").parquet(f"{table_dir}/open/v={number}")
     return number
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every version of every vacancy, with the period it held; the last has no end."""
     closed = _loaded(spark, table_dir).where(~F.col("is_open"))
-    return closed.select(*HISTORY_COLUMNS).unionByName(_open_versions(spark, table_dir).select(*HISTORY_COLUMNS))
+    return closed.select(*HISTORY_COLUMNS).unionByName(_latest_version(_open_rows(spark, table_dir)).select(*HISTORY_COLUMNS))
 
 
 # --- first week of each skill ------------------------------------------------------------
