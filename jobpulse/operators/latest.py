@@ -21,7 +21,13 @@ def latest_struct() -> F.Column:
 
 def combined(rows: DataFrame, *more_keys: str) -> DataFrame:
     """One row per vacancy_id (and more_keys) from rows that carry first_loaded_at and versions:
-    the latest state, the smallest first_loaded_at and the sum of versions.
+    the latest state, the smallest first_loaded_at and the sum of versions."""
+    alone, merged = combined_parts(rows, *more_keys)
+    return alone.unionByName(merged)
+
+
+def combined_parts(rows: DataFrame, *more_keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of combined() in two parts: those that stood alone, where they were, and the others.
 
     Only vacancies with several rows are shuffled as whole rows; partial aggregation
     reduces one scraped many times to one row per task before that.
@@ -32,7 +38,7 @@ def combined(rows: DataFrame, *more_keys: str) -> DataFrame:
     latest = several.groupBy(*keys).agg(
         latest_struct(), F.min("first_loaded_at").alias("first_loaded_at"), F.sum("versions").alias("versions")
     )
-    return alone.select(*columns).unionByName(latest.select(*keys, "_latest.*", "first_loaded_at", "versions").select(*columns))
+    return alone.select(*columns), latest.select(*keys, "_latest.*", "first_loaded_at", "versions").select(*columns)
 
 
 def current_vacancies(vacancies: DataFrame) -> DataFrame:

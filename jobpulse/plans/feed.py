@@ -74,18 +74,16 @@ _DAYS = "day date, rows long, run int"
 _MONTHS = "month date, run int"
 
 
-def _combined(rows: DataFrame, *more_keys: str) -> DataFrame:
-    """One row per vacancy_id: its latest state, first loaded_at and number of scrapes."""
-    return (
-        rows.groupBy(*more_keys, "vacancy_id")
-        .agg(
-            latest.latest_struct(),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.sum("versions").alias("versions"),
-        )
-        .select(*more_keys, "vacancy_id", "_latest.*", "first_loaded_at", "versions")
-        .select(*more_keys, *CURRENT.fieldNames())
-    )
+#: A day or month whose rows lie in more tasks than this is brought together before it is written.
+FILES_PER_FOLDER = 8
+
+
+def _write_combined(rows: DataFrame, state_dir: str, unit: str, scattered: bool = False) -> None:
+    """Write one row per vacancy_id of each day or month: its latest state, first loaded_at
+    and number of scrapes. Rows that stand alone stay in their task unless scattered."""
+    alone, merged = latest.combined_parts(rows, unit)
+    alone = alone.hint("rebalance", F.col(unit)) if scattered else alone
+    warehouse.write_partitions(alone.unionByName(merged.hint("rebalance", F.col(unit))), f"{state_dir}/{unit}s", unit)
 
 
 def _log(spark: SparkSession, path: str, schema: str) -> list:
@@ -123,8 +121,8 @@ def _merge_months(spark: SparkSession, state_dir: str, run: int) -> None:
     over = sorted(stale - {max(days, default=None)})
     if over:
         rows = _folders(spark, state_dir, "day", [day for month in over for day in days[month]])
-        months = _combined(rows.withColumn("month", month_start(F.col("day"))), "month")
-        warehouse.write_partitions(months.hint("rebalance", F.col("month")), f"{state_dir}/months", "month")
+        # a task reads whole files of days, so it writes no more files than it reads
+        _write_combined(rows.withColumn("month", month_start(F.col("day"))), state_dir, "month")
         _note(spark, f"{state_dir}/_merged_months", _MONTHS, [(month, run) for month in over])
 
 
@@ -133,7 +131,7 @@ def merged_vacancies(spark: SparkSession, state_dir: str) -> DataFrame:
     days, stale = _stale_months(spark, state_dir)
     by_month = _folders(spark, state_dir, "month", sorted(days.keys() - stale))
     by_day = _folders(spark, state_dir, "day", [day for month in sorted(stale) for day in days[month]])
-    return _combined(by_month.drop("month").unionByName(by_day.drop("day")))
+    return latest.combined(by_month.drop("month").unionByName(by_day.drop("day"))).select(*CURRENT.fieldNames())
 
 
 def merge_batches_job(
@@ -164,16 +162,18 @@ def merge_batches_job(
     run, merged = max((e.run for e in log), default=0) + 1, {e.day: e.rows for e in log}
     day = F.to_date("loaded_at")
     # the batch calendar: one entry per load day
-    batches = vacancies.where("loaded_at IS NOT NULL").groupBy(day.alias("day")).count().orderBy("day").collect()
+    in_tasks = vacancies.where("loaded_at IS NOT NULL").select(day.alias("day"), F.spark_partition_id().alias("task")).groupBy("day", "task").count()
+    batches = in_tasks.groupBy("day").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("tasks")).orderBy("day").collect()
+    scattered = any(b.tasks > FILES_PER_FOLDER for b in batches)
     grown = [(b.day, b["count"], run) for b in batches if b["count"] > merged.get(b.day, 0)]
     for start in range(0, len(grown), days_per_job)[:max_jobs]:
         chunk = grown[start : start + days_per_job]
         days = [entry[0] for entry in chunk]
         written = (F.col("loaded_at") >= midnight(days[0])) & (F.col("loaded_at") < midnight(days[-1] + dt.timedelta(days=1)))
         rows = vacancies.where(written & day.isin(days) & F.col("vacancy_id").isNotNull()).select(
-            "*", day.alias("day"), F.col("loaded_at").alias("first_loaded_at"), F.lit(1).alias("versions")
+            "*", day.alias("day"), F.col("loaded_at").alias("first_loaded_at"), F.lit(1).cast("long").alias("versions")
         )
-        warehouse.write_partitions(_combined(rows, "day").hint("rebalance", F.col("day")), f"{state_dir}/days", "day")
+        _write_combined(rows, state_dir, "day", scattered)
         _note(spark, log_path, _DAYS, chunk)
     _merge_months(spark, state_dir, run)
     return merged_vacancies(spark, state_dir)
