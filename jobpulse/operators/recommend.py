@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from jobpulse.functions.skills import canonical_skill
 from jobpulse.operators import latest
 from jobpulse.operators.classify import classify
+from jobpulse.operators.joins import bounded_broadcast
+from jobpulse.session import stored
 
 MIN_SUPPORT = 5
 MIN_CONFIDENCE = 0.2
@@ -42,16 +44,14 @@ def rules(baskets: DataFrame, min_support: int = MIN_SUPPORT, min_confidence: fl
     """(profession_id, a, b, support, confidence) for every rule a -> b that passes."""
     items = baskets.select("profession_id", F.explode("skill_set").alias("a"))
     item_support = items.groupBy("profession_id", "a").agg(F.count(F.lit(1)).alias("_sa"))
-    ordered = F.flatten(
-        F.transform(
-            "skill_set",
-            lambda x: F.transform(F.filter("skill_set", lambda y: y != x), lambda y: F.struct(x.alias("a"), y.alias("b"))),
-        )
-    )
-    pairs = baskets.select("profession_id", F.explode(ordered).alias("p")).select("profession_id", "p.a", "p.b")
-    pair_support = pairs.groupBy("profession_id", "a", "b").agg(F.count(F.lit(1)).alias("support"))
+    # each pair is counted in one order and then taken in both
+    firsts = baskets.select("profession_id", "skill_set", F.posexplode("skill_set").alias("at", "a"))
+    pairs = firsts.select("profession_id", "a", F.explode(F.slice("skill_set", F.col("at") + 2, F.size("skill_set"))).alias("b"))
+    pair_support = pairs.groupBy("profession_id", "a", "b").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
+    order = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
     return (
-        pair_support.where(F.col("support") >= min_support)
+        pair_support.select("profession_id", "support", order)
+        .select("profession_id", "p.a", "p.b", "support")
         .join(item_support, ["profession_id", "a"])
         .withColumn("confidence", F.col("support") / F.col("_sa"))
         .where(F.col("confidence") >= min_confidence)
@@ -61,14 +61,15 @@ def rules(baskets: DataFrame, min_support: int = MIN_SUPPORT, min_confidence: fl
 
 def recommend(baskets: DataFrame, learned: DataFrame, k: int = TOP_K) -> DataFrame:
     """(vacancy_id, profession_id, skill, score, rank): each vacancy's k best missing skills."""
-    listed = baskets.select("vacancy_id", "profession_id", F.explode("skill_set").alias("a"))
-    candidates = (
-        listed.join(learned, ["profession_id", "a"])
+    # dealt out once by vacancy: the candidates are then compared where they arise
+    whole = baskets.repartition("vacancy_id", "profession_id")
+    listed = whole.select("vacancy_id", "profession_id", "skill_set", F.explode("skill_set").alias("a"))
+    missing = (
+        listed.join(bounded_broadcast(learned), ["profession_id", "a"])
+        .where(~F.array_contains("skill_set", F.col("b")))
         .groupBy("vacancy_id", "profession_id", "b")
         .agg(F.max("confidence").alias("score"))
     )
-    owned = listed.select("vacancy_id", "profession_id", F.col("a").alias("b"))
-    missing = candidates.join(owned, ["vacancy_id", "profession_id", "b"], "left_anti")
     w = Window.partitionBy("vacancy_id", "profession_id").orderBy(F.col("score").desc(), F.col("b").asc())
     return (
         missing.withColumn("rank", F.row_number().over(w))
@@ -78,5 +79,5 @@ def recommend(baskets: DataFrame, learned: DataFrame, k: int = TOP_K) -> DataFra
 
 
 def skill_recommendations(vacancies: DataFrame, profession: DataFrame, k: int = TOP_K) -> DataFrame:
-    baskets = transactions(vacancies, profession).checkpoint()
-    return recommend(baskets, rules(baskets), k)
+    baskets = stored(transactions(vacancies, profession), "skill-baskets")
+    return recommend(baskets, stored(rules(baskets), "skill-rules"), k)

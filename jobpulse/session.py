@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +28,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/jobpulse/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df once, compressed, to the shared folder and return it as read back."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(app_name: str = "jobpulse", master: str = None) -> SparkSession:
     """A session with the settings the jobs are tuned for: adaptive execution with
     skew-join splitting and partition coalescing, UTC session time zone."""
