@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions.skills import canonical_skill
+from jobpulse.operators import repeats
 
 MIN_IDS = 5
 
@@ -40,9 +41,11 @@ def skill_edges(vacancies: DataFrame, min_ids: int = MIN_IDS) -> DataFrame:
     )
     rows = vacancies.where(F.col("vacancy_id").isNotNull()).select("vacancy_id", F.array_sort(names).alias("names"))
     # exact re-scrapes repeat the same array: their pairs are formed once
-    arrays = rows.where(F.size("names") >= 2).groupBy("vacancy_id").agg(F.collect_set("names").alias("arrays"))
-    # a vacancy's distinct pairs are formed inside its row, so only the arrays are shuffled
-    pairs = F.array_distinct(F.flatten(F.transform("arrays", lambda names: _pairs(names, lambda x: x))))
+    alone, several = repeats.apart(listed := rows.where(F.size("names") >= 2), repeats.repeated(listed, "vacancy_id"))
+    arrays = alone.select(F.array("names").alias("arrays")).unionByName(several.groupBy("vacancy_id").agg(F.collect_set("names").alias("arrays")).select("arrays"))
+    # the pairs of a single array are distinct; comparing those of several takes the square of their number
+    formed = F.flatten(F.transform("arrays", lambda names: _pairs(names, lambda x: x)))
+    pairs = F.when(F.size("arrays") == 1, formed).otherwise(F.array_distinct(formed))
     return arrays.select(F.explode(pairs).alias("p")).select("p.a", "p.b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")).where(F.col("w") >= min_ids)
 
 
