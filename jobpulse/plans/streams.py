@@ -11,6 +11,8 @@ from jobpulse.streaming.source import run_until_done, vacancy_stream
 
 #: How much of the feed a micro-batch takes.
 BYTES_PER_BATCH = 1 << 30
+#: More than any feed holds: all that is there comes in one micro-batch.
+WHOLE_BACKLOG = (1 << 63) - 1
 
 
 def feed(spark: SparkSession, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -27,9 +29,14 @@ def stream_ingest_vacancies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_weekly_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly metrics, each week reported once it had closed."""
+    """Weekly metrics, each week reported once it had closed.
+
+    A week closes with the first row written late enough, but the files of a stored table
+    need not come in the order of loaded_at. Taken at once, none comes after its week closed.
+    """
     out, profession = run_folder(spark, "stream-weekly"), inputs(spark, root).profession
-    run_until_done(weekly.start_weekly_metrics(feed(spark, root), profession, f"{out}/table", f"{out}/checkpoint"))
+    rows = feed(spark, root, WHOLE_BACKLOG)
+    run_until_done(weekly.start_weekly_metrics(rows, profession, f"{out}/table", f"{out}/checkpoint"))
     return weekly.weekly_table(spark, f"{out}/table")
 
 

@@ -133,3 +133,15 @@ def test_a_backlog_of_small_files_is_read_at_once(spark, scratch, feed_rows, sta
     query = start(streams.feed(spark, scratch), f"{scratch}/table", f"{scratch}/ckpt")
     source.run_until_done(query)
     assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
+
+
+def test_weekly_metrics_of_a_table_whose_files_are_out_of_order(spark, odd, scratch, feed_rows, monkeypatch):
+    """The newest rows are in the first file, and the table is larger than a micro-batch."""
+    monkeypatch.setattr(streams.feed, "__defaults__", (1,))
+    for rows in ("loaded_at >= '2024-04-15'", "loaded_at < '2024-04-15'"):
+        feed_rows.where(rows).coalesce(1).write.mode("append").parquet(f"{scratch}/vacancies.parquet")
+    p = inputs(spark, odd).profession
+    p.write.parquet(f"{scratch}/profession.parquet")
+    got = streams.stream_weekly_metrics(spark, scratch)
+    want = breakdowns.metrics(classify(weekly.counted_rows(feed_rows), p)).where(F.date_add("dt", 3) <= F.lit(dt.date(2024, 5, 31)))
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
