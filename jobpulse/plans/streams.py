@@ -48,7 +48,10 @@ def stream_skill_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_current_vacancies(spark: SparkSession, root: str) -> DataFrame:
-    """The current-vacancy table after the whole feed."""
+    """The current-vacancy table after the whole feed.
+
+    In one micro-batch, the latest row of each vacancy is looked for only once.
+    """
     out = run_folder(spark, "stream-current")
-    run_until_done(current.start_current(feed(spark, root), f"{out}/table", f"{out}/checkpoint"))
+    run_until_done(current.start_current(feed(spark, root, WHOLE_BACKLOG), f"{out}/table", f"{out}/checkpoint"))
     return current.current_table(spark, f"{out}/table")

@@ -41,6 +41,10 @@ def read_table(
     """The table after all batches, or after batch `through` without using a base of its own."""
     bases = warehouse.committed_versions(spark, f"{table_dir}/base")
     base = max((v for v in bases if through is None or v < through), default=-1)
+    written = warehouse.committed_versions(spark, f"{table_dir}/changes", "batch_id")
+    if base < 0 and len(written) == 1 and through in (None, *written):
+        # a batch is combined before it is written, so a single one is the table
+        return spark.read.schema(schema).parquet(f"{table_dir}/changes/batch_id={written[0]}")
     changes = read_batches(spark, f"{table_dir}/changes", schema).where(F.col("batch_id") > base)
     if through is not None:
         changes = changes.where(F.col("batch_id") <= through)

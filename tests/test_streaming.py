@@ -145,3 +145,20 @@ def test_weekly_metrics_of_a_table_whose_files_are_out_of_order(spark, odd, scra
     got = streams.stream_weekly_metrics(spark, scratch)
     want = breakdowns.metrics(classify(weekly.counted_rows(feed_rows), p)).where(F.date_add("dt", 3) <= F.lit(dt.date(2024, 5, 31)))
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_a_single_batch_is_read_as_written(spark, scratch):
+    """Only rows of several batches have to be combined."""
+    combined = []
+
+    def combine(rows):
+        combined.append(rows)
+        return latest.current_vacancies(rows)
+
+    day = dt.date(2024, 3, 4)
+    for batch_id, times in ((0, 0), (1, 1)):
+        rows = _vacancies(spark, [(1, day, dt.datetime(2024, 3, 4 + batch_id))])
+        batches.add_batch(rows, batch_id, scratch, combine)
+        got = batches.read_table(spark, scratch, schemas.VACANCIES, combine).collect()
+        assert [r.loaded_at.day for r in got] == [4 + batch_id]
+        assert len(combined) == times
