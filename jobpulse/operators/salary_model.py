@@ -22,6 +22,7 @@ from jobpulse.functions.salary import is_home_currency, midpoint
 from jobpulse.functions.skills import canonical_skill
 from jobpulse.operators import latest
 from jobpulse.operators.classify import classify
+from jobpulse.session import stored
 
 SKILL_FEATURES = 1 << 11
 
@@ -77,6 +78,6 @@ def is_test_row() -> F.Column:
 
 
 def train_and_predict(vacancies: DataFrame, profession: DataFrame) -> DataFrame:
-    rows = labelled_rows(vacancies, profession).checkpoint()
+    rows = stored(labelled_rows(vacancies, profession), "salary-rows")
     model = fit(rows.where(~is_test_row()))
     return predict(model, rows.where(is_test_row()))

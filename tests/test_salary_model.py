@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from jobpulse.operators import salary_model as model
+from jobpulse.session import shared_dir
 from jobpulse.sources.tables import inputs
 
 
@@ -26,3 +27,10 @@ def test_model_beats_group_median(spark):
     model_err, base_err = err.agg(F.median("e"), F.median("b")).first()
     assert pred.count() == test.count()
     assert model_err < base_err, (model_err, base_err)
+
+
+def test_rows_are_stored_once_as_a_compressed_table(spark):
+    t = inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    model.train_and_predict(t.vacancies, t.profession).count()
+    stored = [name for name in os.listdir(shared_dir(spark).removeprefix("file:") + "/jobpulse") if name.startswith("salary-rows-")]
+    assert len(stored) == 1
