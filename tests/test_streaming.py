@@ -135,6 +135,16 @@ def test_a_backlog_of_small_files_is_read_at_once(spark, scratch, feed_rows, sta
     assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
 
 
+def test_skill_counts_of_many_small_files_take_one_batch(spark, odd, scratch, feed_rows):
+    """A micro-batch per file would make the time grow with the number of files."""
+    p = inputs(spark, odd).profession
+    feed_rows.repartition(6).write.parquet(f"{scratch}/vacancies.parquet")
+    query = counts.start_skill_counts(streams.feed(spark, scratch), p, f"{scratch}/table", f"{scratch}/ckpt")
+    source.run_until_done(query)
+    assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
+    assert_same_rows(spark_rows(counts.read_counts(spark, f"{scratch}/table")), spark_rows(counts.skill_mentions(feed_rows, p)))
+
+
 def test_weekly_metrics_of_a_table_whose_files_are_out_of_order(spark, odd, scratch, feed_rows, monkeypatch):
     """The newest rows are in the first file, and the table is larger than a micro-batch."""
     monkeypatch.setattr(streams.feed, "__defaults__", (1,))
